@@ -372,3 +372,30 @@ def currency_code_repair(spark, source_dir):
 
 def fx_rate_changes(spark, source_dir):
     return fx.fx_rate_changes(read_source(spark, source_dir, "exchange_rates"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_yearly_totals_by_type(spark, source_dir):
+    from .streaming.trades import stream_yearly_totals_by_type as run
+    return run(spark, source_dir)
+
+
+def stream_exports_by_country(spark, source_dir):
+    from .streaming.trades import stream_exports_by_country as run
+    return run(spark, source_dir)
+
+
+def stream_transport_share(spark, source_dir):
+    from .streaming.trades import stream_transport_share as run
+    return run(spark, source_dir)
+
+
+def stream_trade_quarantine(spark, source_dir):
+    from .streaming.trades import stream_trade_quarantine as run
+    return run(spark, source_dir)
+
+
+def stream_fx_quotes(spark, source_dir):
+    from .streaming.quotes import stream_fx_quotes as run
+    return run(spark, source_dir)

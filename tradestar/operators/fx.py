@@ -23,29 +23,37 @@ from ..sources.specs import QUOTE_TYPE, RATE_LIMIT, RATE_TYPE
 MAX_AGE_DAYS = 7
 
 
+def parsed_quotes(responses: DataFrame) -> DataFrame:
+    """(quote_date, from_code, fetched_at, to_code, rate): every usable quote of every
+    response.  A body that is not JSON or has no ``rates`` object yields nothing; a
+    target whose value is zero, NULL or not a number yields no quote."""
+    parsed = responses.select(
+        "quote_date", "from_code", "fetched_at",
+        F.from_json("body", "rates map<string,string>")["rates"].alias("rates"))
+    return (parsed.select("quote_date", "from_code", "fetched_at",
+                          F.explode("rates").alias("to_code", "raw"))
+            .withColumn("rate", F.expr(f"try_cast(raw as {QUOTE_TYPE.simpleString()})"))
+            .filter(F.col("rate").isNotNull() & (F.col("rate") != 0))
+            .drop("raw"))
+
+
+def quote_order():
+    """Latest fetch first, then the larger rate, packed into one exact decimal key (fetch
+    time in microseconds above, rate below) so the aggregate stays hash-based."""
+    return (F.unix_micros(F.to_timestamp("fetched_at")).cast("decimal(38,0)")
+            * F.lit(10**18).cast("decimal(38,0)")
+            + (F.col("rate") * F.lit(10**8)).cast("decimal(38,0)"))
+
+
 def fx_quotes_from_json(responses: DataFrame) -> DataFrame:
     """Daily quotes (quote_date, from_code, to_code, rate) from provider responses.
 
-    A body that is not JSON or has no ``rates`` object yields nothing; a target whose
-    value is zero, NULL or not a number yields no quote.  Of several responses quoting the
-    same date and pair, the one fetched last wins (equal fetch time: the larger rate).
-    ``quote_date`` is the requested date, not the one written in the body.
+    Of several responses quoting the same date and pair, the one fetched last wins
+    (equal fetch time: the larger rate).  ``quote_date`` is the requested date, not the
+    one written in the body.  Codes are taken as given.
     """
-    parsed = responses.select(
-        "quote_date", "from_code", "fetched_at",
-        F.from_json("body", "rates map<string,string>",
-                    {"mode": "PERMISSIVE"})["rates"].alias("rates"))
-    quotes = (parsed.select("quote_date", "from_code", "fetched_at",
-                            F.explode("rates").alias("to_code", "raw"))
-              .withColumn("rate", F.expr(f"try_cast(raw as {QUOTE_TYPE.simpleString()})"))
-              .filter(F.col("rate").isNotNull() & (F.col("rate") != 0)))
-    # Latest fetch wins, then the larger rate: both packed into one exact decimal key
-    # (fetch time in microseconds above, rate below) so the aggregate stays hash-based.
-    order = (F.unix_micros(F.to_timestamp("fetched_at")).cast("decimal(38,0)")
-             * F.lit(10**18).cast("decimal(38,0)")
-             + (F.col("rate") * F.lit(10**8)).cast("decimal(38,0)"))
-    best = quotes.groupBy("quote_date", "from_code", "to_code").agg(
-        F.max_by("rate", order).alias("rate"))
+    best = parsed_quotes(responses).groupBy("quote_date", "from_code", "to_code").agg(
+        F.max_by("rate", quote_order()).alias("rate"))
     return best.select("quote_date", "from_code", "to_code",
                        F.col("rate").cast(QUOTE_TYPE).alias("rate"))
 

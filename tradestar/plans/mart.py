@@ -167,15 +167,31 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
     fingerprint = source_fingerprint(spark, source_dir)
     version = storage.new_version(base)
     work = version + "/_work"
-    reports = version + "/_reports"
     src = load_sources(spark, source_dir)
 
-    storage.write_table(validate_sources(src), reports + "/validation")
-    quotes = _store(spark, fx.fx_quotes_from_json(src["fx_responses"]), version + "/fx_quotes",
-                    None)
+    storage.write_table(validate_sources(src), version + "/_reports/validation")
 
-    tables: dict[str, DataFrame] = {}
+    tables = build_dimensions(spark, src, version)
+    tables["fact_trade"] = _store(spark, fact_trade(src, tables, work + "/sk_trade"),
+                                  version + "/fact_trade", MART_SCHEMAS["fact_trade"],
+                                  [FACT_PARTITION])
+    counts = {name: tables[name].count() for name in MART_TABLES}
+    storage.commit_version(spark, version, fingerprint,
+                           {"source_dir": source_dir, "row_counts": counts})
+    storage.delete_own(spark, work)
+    return open_mart(spark, version)
+
+
+def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], version: str,
+                     quotes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Store the five dimensions (and the daily quotes) under ``version``; read back."""
+    work = version + "/_work"
+    reports = version + "/_reports"
+    if quotes is None:
+        quotes = _store(spark, fx.fx_quotes_from_json(src["fx_responses"]),
+                        version + "/fx_quotes", None)
     schemas = MART_SCHEMAS
+    tables: dict[str, DataFrame] = {}
     tables["dim_product"] = _store(
         spark, dim_product(src["products"], src["categories"], work + "/sk_product"),
         version + "/dim_product", schemas["dim_product"])
@@ -191,14 +207,14 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
         version + "/dim_exchange_rate", schemas["dim_exchange_rate"])
     tables["dim_date"] = _store(spark, dim_date(tables["dim_exchange_rate"], work + "/sk_date"),
                                 version + "/dim_date", schemas["dim_date"])
-    tables["fact_trade"] = _store(spark, fact_trade(src, tables, work + "/sk_trade"),
-                                  version + "/fact_trade", schemas["fact_trade"],
-                                  [FACT_PARTITION])
-    counts = {name: tables[name].count() for name in MART_TABLES}
-    storage.commit_version(spark, version, fingerprint,
-                           {"source_dir": source_dir, "row_counts": counts})
-    storage.delete_own(spark, work)
-    return open_mart(spark, version)
+    return tables
+
+
+DIMENSIONS = MART_TABLES[:-1]
+
+
+def open_dimensions(spark: SparkSession, version: str) -> dict[str, DataFrame]:
+    return {n: storage.read_table(spark, f"{version}/{n}", MART_SCHEMAS[n]) for n in DIMENSIONS}
 
 
 def open_mart(spark: SparkSession, version: str) -> Mart:

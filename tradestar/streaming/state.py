@@ -1,0 +1,48 @@
+"""Per-trade-id state of the trade streams.
+
+This module imports nothing from the package: its function is shipped to executors by
+value, so Python workers need only pandas and PySpark.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+
+
+def track_id(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per trade id: emit count changes and conflict status for newly seen rows.
+
+    ``row`` is the canonical JSON text of a row's values, so equal rows have equal text.
+    State holds the number of distinct rows seen (capped at 2) and the first one.
+    Emitted ``delta``: +1 when an id's only row is first counted, -1 when a differing row
+    withdraws it, 0 for rows of conflicting ids; exact repeats emit nothing.
+    """
+    seen = []
+    for pdf in frames:
+        for r in pdf["row"]:
+            if r not in seen:
+                seen.append(r)
+    n, first = state.get if state.exists else (0, None)
+    out = []
+    if n == 0:
+        first = seen[0]
+        if len(seen) == 1:
+            out.append((first, False, 1))
+            n = 1
+        else:
+            out += [(r, True, 0) for r in seen]
+            n = 2
+    elif n == 1:
+        others = [r for r in seen if r != first]
+        if others:
+            out.append((first, True, -1))
+            out += [(r, True, 0) for r in others]
+            n = 2
+    else:
+        out += [(r, True, 0) for r in seen if r != first]
+    state.update((n, first))
+    if out:
+        yield pd.DataFrame({"id": [key[0]] * len(out), "row": [o[0] for o in out],
+                            "conflict": [o[1] for o in out], "delta": [o[2] for o in out]})
