@@ -52,7 +52,10 @@ def fx_quotes_from_json(responses: DataFrame) -> DataFrame:
     (equal fetch time: the larger rate).  ``quote_date`` is the requested date, not the
     one written in the body.  Codes are taken as given.
     """
-    best = parsed_quotes(responses).groupBy("quote_date", "from_code", "to_code").agg(
+    # Hash-partitioning the raw responses by (date, base) spreads the JSON parsing over
+    # all tasks and already satisfies the grouping below, which adds no shuffle.
+    spread = responses.repartition("quote_date", "from_code")
+    best = parsed_quotes(spread).groupBy("quote_date", "from_code", "to_code").agg(
         F.max_by("rate", quote_order()).alias("rate"))
     return best.select("quote_date", "from_code", "to_code",
                        F.col("rate").cast(QUOTE_TYPE).alias("rate"))

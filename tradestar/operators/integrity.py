@@ -53,33 +53,15 @@ def _key_text(cols) -> F.Column:
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, key_columns, key_value, occurrences) for repeated key values."""
-    found = []
-    for name in NORMALIZED_TABLES:
-        for key in SOURCE_SPECS[name].unique_keys:
-            df = tables[name].filter(all_true([F.col(c).isNotNull() for c in key]))
-            g = df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
-            found.append(g.filter("occurrences > 1").select(
-                F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
-                _key_text(key).alias("key_value"), "occurrences"))
-    return _union(found)
-
-
-def _orphans(tables: dict[str, DataFrame], fk) -> DataFrame:
-    """(value, child_rows) of non-NULL child values missing from the parent ids."""
-    counts = (tables[fk.child].filter(F.col(fk.column).isNotNull())
-              .groupBy(F.col(fk.column).alias("value"))
-              .agg(F.count(F.lit(1)).alias("child_rows")))
-    parents = tables[fk.parent].select(F.col("id").alias("value"))
-    return counts.join(parents, "value", "left_anti")
+    return (_all_unique_keys(tables).groupBy("table_name", "key_columns", "key_value")
+            .agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1"))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """(child, parent, value, child_rows) for each orphan value of the ten foreign keys."""
-    return _union([
-        _orphans(tables, fk).select(F.lit(f"{fk.child}.{fk.column}").alias("child"),
-                                    F.lit(f"{fk.parent}.id").alias("parent"),
-                                    "value", "child_rows")
-        for fk in FOREIGN_KEYS])
+    return _all_orphans(tables).select(
+        F.concat_ws(".", "child_table", "column").alias("child"),
+        F.concat(F.col("parent_table"), F.lit(".id")).alias("parent"), "value", "child_rows")
 
 
 def check_type_limits(tables: dict[str, DataFrame]) -> DataFrame:
@@ -93,37 +75,65 @@ def check_type_limits(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(found).distinct()
 
 
+def _all_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, key_columns, key_value) for every non-NULL declared key value."""
+    return _union([
+        tables[name].filter(all_true([F.col(c).isNotNull() for c in key])).select(
+            F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
+            _key_text(key).alias("key_value"))
+        for name in NORMALIZED_TABLES for key in SOURCE_SPECS[name].unique_keys])
+
+
+def _all_orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """(child_table, column, parent_table, value, child_rows) for every orphan value.
+
+    All ten foreign keys go through one aggregation (rows per child column and value)
+    and one anti-join against the union of the parents' ids.
+    """
+    children = _union([
+        tables[fk.child].filter(F.col(fk.column).isNotNull()).select(
+            F.lit(fk.child).alias("child_table"), F.lit(fk.column).alias("column"),
+            F.lit(fk.parent).alias("parent_table"), F.col(fk.column).alias("value"))
+        for fk in FOREIGN_KEYS])
+    counts = children.groupBy("child_table", "column", "parent_table", "value").agg(
+        F.count(F.lit(1)).alias("child_rows"))
+    parents = _union([tables[p].select(F.lit(p).alias("parent_table"), F.col("id").alias("value"))
+                      for p in sorted({fk.parent for fk in FOREIGN_KEYS})])
+    return counts.join(parents.distinct(), ["parent_table", "value"], "left_anti")
+
+
 def validate_sources(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, rule, violations) for every rule broken at least once.
 
     Rules: not_null (every column), unique (declared keys; rows whose non-NULL value
     occurs more than once), foreign_key (rows naming a missing parent id) and type_limit
-    (declared lengths and numeric bounds).  One aggregation per table computes all
-    not_null and type_limit counts.
+    (declared lengths and numeric bounds).  One aggregation per table computes all its
+    not_null and type_limit counts; one aggregation covers every unique key, and one
+    aggregation with one anti-join every foreign key.
     """
     found = []
     for name in NORMALIZED_TABLES:
         spec = SOURCE_SPECS[name]
-        df = tables[name]
         checks = [(c, "not_null", F.col(c).isNull()) for c in spec.required]
         checks += [(c, "type_limit", broken) for c, broken in _limit_checks(name)]
-        agg = df.agg(*[F.count_if(cond).alias(f"_{i}") for i, (_, _, cond) in enumerate(checks)])
+        agg = tables[name].agg(*[F.count_if(cond).alias(f"_{i}")
+                                 for i, (_, _, cond) in enumerate(checks)])
         rows = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
                      F.col(f"_{i}").alias("violations"))
             for i, (c, rule, _) in enumerate(checks)]))
         found.append(agg.select(F.lit(name).alias("table_name"), rows.alias("r"))
                      .select("table_name", "r.*"))
-        for key in spec.unique_keys:
-            g = (df.filter(all_true([F.col(c).isNotNull() for c in key]))
-                 .groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-            found.append(g.agg(F.sum("n").alias("violations")).select(
-                F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("column_name"),
-                F.lit("unique").alias("rule"), "violations"))
-    for fk in FOREIGN_KEYS:
-        found.append(_orphans(tables, fk).agg(F.sum("child_rows").alias("violations")).select(
-            F.lit(fk.child).alias("table_name"), F.lit(fk.column).alias("column_name"),
-            F.lit("foreign_key").alias("rule"), "violations"))
+    repeated = (_all_unique_keys(tables).groupBy("table_name", "key_columns", "key_value")
+                .agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                .groupBy("table_name", "key_columns").agg(F.sum("n").alias("violations")))
+    found.append(repeated.select("table_name", F.col("key_columns").alias("column_name"),
+                                 F.lit("unique").alias("rule"), "violations"))
+    orphans = (_all_orphans(tables).groupBy("child_table", "column")
+               .agg(F.sum("child_rows").alias("violations")))
+    found.append(orphans.select(F.col("child_table").alias("table_name"),
+                                F.col("column").alias("column_name"),
+                                F.lit("foreign_key").alias("rule"), "violations"))
     out = _union(found).withColumn("violations", F.col("violations").cast("bigint"))
     return out.filter(F.col("violations") > 0)
 

@@ -19,19 +19,29 @@ from pyspark.sql import functions as F
 from ..sources.storage import storage_root
 
 
+# Inputs proven to hold at most this many rows are numbered by one window in one task.
+SINGLE_TASK_ROWS = 2_000_000
+
+
 def surrogate_key(df: DataFrame, key: str, sk_name: str | None = None,
-                  staging: str | None = None, distinct: bool = False) -> DataFrame:
+                  staging: str | None = None, distinct: bool = False,
+                  row_bound: int | None = None) -> DataFrame:
     """Add ``sk_name`` numbering the rows 1..N by ascending ``key``.
 
     The key must be unique and non-NULL among the rows (pass ``distinct=True`` to number
     the distinct values of a key column instead).  ``staging`` is a new folder in shared
-    storage that holds the sorted rows; the result reads from it.
+    storage that holds the sorted rows; the result reads from it.  ``row_bound`` is a
+    proven upper bound on the row count (such as the row count of the table the rows
+    come from, which Parquet footers give without a scan); at most ``SINGLE_TASK_ROWS``
+    rows are numbered by a single window instead, which skips the staging round trip.
     """
     spark = df.sparkSession
     sk_name = sk_name or (key[:-3] + "_sk" if key.endswith("_id") else key + "_sk")
-    staging = staging or f"{storage_root(spark)}/work/sk-{uuid.uuid4().hex}"
     if distinct:
         df = df.select(key).distinct()
+    if row_bound is not None and row_bound <= SINGLE_TASK_ROWS:
+        return small_surrogate_key(df, key, sk_name)
+    staging = staging or f"{storage_root(spark)}/work/sk-{uuid.uuid4().hex}"
     cols = df.columns
     df.orderBy(key).write.mode("errorifexists").parquet(staging)
 

@@ -49,7 +49,8 @@ class Mart:
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_product(products: DataFrame, categories: DataFrame, staging: str | None = None):
+def dim_product(products: DataFrame, categories: DataFrame, staging: str | None = None,
+                row_bound: int | None = None):
     """Products with a known category; name, tariff code and category upper-cased."""
     cats = categories.select(F.col("id").alias("category_id"),
                              F.col("name").alias("category"))
@@ -57,7 +58,7 @@ def dim_product(products: DataFrame, categories: DataFrame, staging: str | None
         F.col("id").alias("product_id"), F.col("name").alias("product"),
         "tariff_code", "category")
     rows = uppercase_columns(rows, ["product", "tariff_code", "category"])
-    keyed = surrogate_key(rows, "product_id", "product_sk", staging)
+    keyed = surrogate_key(rows, "product_id", "product_sk", staging, row_bound=row_bound)
     return keyed.select(*MART_SCHEMAS["dim_product"].fieldNames())
 
 
@@ -86,25 +87,27 @@ def exchange_rate_candidates(sources: dict[str, DataFrame], quotes: DataFrame) -
     return fx.exchange_rate_rows(resolved)
 
 
-def dim_exchange_rate(candidates: DataFrame, staging: str | None = None) -> DataFrame:
+def dim_exchange_rate(candidates: DataFrame, staging: str | None = None,
+                      row_bound: int | None = None) -> DataFrame:
     """Rate rows whose final rate fits the declared type, numbered by rate id."""
     rows = candidates.filter("fits").select(
         "rate_id", "rate_date", "from_name", "from_code", "to_name", "to_code", "rate")
-    keyed = surrogate_key(rows, "rate_id", "rate_sk", staging)
+    keyed = surrogate_key(rows, "rate_id", "rate_sk", staging, row_bound=row_bound)
     return keyed.select(*MART_SCHEMAS["dim_exchange_rate"].fieldNames())
 
 
-def dim_date(rate_dim: DataFrame, staging: str | None = None) -> DataFrame:
+def dim_date(rate_dim: DataFrame, staging: str | None = None,
+             row_bound: int | None = None) -> DataFrame:
     """Distinct dates of the rate dimension with their parts, numbered in date order."""
     dates = rate_dim.select(F.col("rate_date").alias("full_date")).distinct()
-    keyed = surrogate_key(dates, "full_date", "date_sk", staging)
+    keyed = surrogate_key(dates, "full_date", "date_sk", staging, row_bound=row_bound)
     return keyed.select(
         "date_sk", "full_date", F.year("full_date").alias("year"),
         F.month("full_date").alias("month"), F.dayofmonth("full_date").alias("day"))
 
 
 def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
-               staging: str | None = None) -> DataFrame:
+               staging: str | None = None, row_bound: int | None = None) -> DataFrame:
     """One row per clean trade found in every dimension, numbered by trade id.
 
     Candidates are numbered before the lookups.  The lookups are left joins on the
@@ -129,7 +132,7 @@ def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
         F.col("id").alias("trade_id"), "transport_sk", "origin_sk", "destination_sk",
         "product_sk", "date_sk", "rate_sk", F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
         "quantity", "trade_type")
-    keyed = surrogate_key(row, "trade_id", "trade_sk", staging)
+    keyed = surrogate_key(row, "trade_id", "trade_sk", staging, row_bound=row_bound)
     keys = ["transport_sk", "origin_sk", "destination_sk", "product_sk", "date_sk", "rate_sk"]
     kept = keyed.filter(all_true([F.col(k).isNotNull() for k in keys]))
     return kept.select(*MART_SCHEMAS["fact_trade"].fieldNames())
@@ -172,7 +175,8 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
     storage.write_table(validate_sources(src), version + "/_reports/validation")
 
     tables = build_dimensions(spark, src, version)
-    tables["fact_trade"] = _store(spark, fact_trade(src, tables, work + "/sk_trade"),
+    tables["fact_trade"] = _store(spark, fact_trade(src, tables, work + "/sk_trade",
+                                                    src["trades"].count()),
                                   version + "/fact_trade", MART_SCHEMAS["fact_trade"],
                                   [FACT_PARTITION])
     counts = {name: tables[name].count() for name in MART_TABLES}
@@ -193,19 +197,23 @@ def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], version: st
     schemas = MART_SCHEMAS
     tables: dict[str, DataFrame] = {}
     tables["dim_product"] = _store(
-        spark, dim_product(src["products"], src["categories"], work + "/sk_product"),
+        spark, dim_product(src["products"], src["categories"], work + "/sk_product",
+                           src["products"].count()),
         version + "/dim_product", schemas["dim_product"])
     tables["dim_transport"] = _store(spark, dim_transport(src["transports"]),
                                      version + "/dim_transport", schemas["dim_transport"])
     tables["dim_country"] = _store(spark, dim_country(src["countries"], src["blocs"]),
                                    version + "/dim_country", schemas["dim_country"])
     rate_rows = _store(spark, exchange_rate_candidates(src, quotes), work + "/rate_rows", None)
+    # Row counts of the stored inputs come from Parquet footers; they bound the outputs.
+    rate_bound = src["exchange_rates"].count()
     storage.write_table(rate_rows.filter(F.col("tier").isNull()), reports + "/unresolved_rates")
     storage.write_table(rate_rows.filter(~F.col("fits")), reports + "/rates_not_fitting")
     tables["dim_exchange_rate"] = _store(
-        spark, dim_exchange_rate(rate_rows, work + "/sk_rate"),
+        spark, dim_exchange_rate(rate_rows, work + "/sk_rate", rate_bound),
         version + "/dim_exchange_rate", schemas["dim_exchange_rate"])
-    tables["dim_date"] = _store(spark, dim_date(tables["dim_exchange_rate"], work + "/sk_date"),
+    tables["dim_date"] = _store(spark, dim_date(tables["dim_exchange_rate"], work + "/sk_date",
+                                                rate_bound),
                                 version + "/dim_date", schemas["dim_date"])
     return tables
 
