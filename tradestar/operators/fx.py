@@ -123,9 +123,25 @@ def fx_rate_lookup(rate_rows: DataFrame, quotes: DataFrame,
                     spread["quote_date"], spread["quote"]))
 
 
+# A spread-quote table of at most this many rows is broadcast to the rate lookups.
+BROADCAST_QUOTE_ROWS = 5_000_000
+
+
+def _maybe_broadcast(spread: DataFrame, quote_rows: int | None) -> DataFrame:
+    """Broadcast the spread quotes when their proven size allows it.
+
+    ``quote_rows`` is the measured row count of the quote table; each quote serves at
+    most ``MAX_AGE_DAYS + 1`` days, which bounds the spread table.  Without a count,
+    Spark decides from its own size estimate and adaptive execution.
+    """
+    if quote_rows is not None and quote_rows * (MAX_AGE_DAYS + 1) <= BROADCAST_QUOTE_ROWS:
+        return F.broadcast(spread)
+    return spread
+
+
 def fx_resolve_fallback(rate_rows: DataFrame, quotes: DataFrame,
-                        country_currency: DataFrame,
-                        max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+                        country_currency: DataFrame, max_age_days: int = MAX_AGE_DAYS,
+                        quote_rows: int | None = None) -> DataFrame:
     """Resolve each coded rate row by four readings of its codes.
 
     With f, t the stored codes and cur() the country-to-currency repair, the tiers are
@@ -133,43 +149,47 @@ def fx_resolve_fallback(rate_rows: DataFrame, quotes: DataFrame,
     ``rate``, ``from_code``, ``to_code`` and ``tier``.  When all miss, rate and tier are
     NULL and the codes are (cur(f), cur(t)).  Columns of ``rate_rows`` are kept, the
     stored codes renamed ``stored_from_code`` and ``stored_to_code``.
+
+    Each tier is one left equi-join to the spread quotes (unique per day and pair, so no
+    row is multiplied); with the quotes broadcast the whole resolution is shuffle-free.
     """
     rows = country_to_currency(rate_rows, "from_code", country_currency, "_cf")
     rows = country_to_currency(rows, "to_code", country_currency, "_ct")
-    f, t, cf, ct = (_usable(F.col(c)) for c in ("from_code", "to_code", "_cf", "_ct"))
-    tiers = F.array(*[F.struct(F.lit(i).alias("tier"), a.alias("f"), b.alias("t"))
-                      for i, (a, b) in enumerate([(f, t), (cf, t), (f, ct), (cf, ct)], 1)])
-    keep = [c for c in rate_rows.columns]
-    cands = rows.select(*keep, "_cf", "_ct", F.explode(tiers).alias("_c"))
-    spread = spread_quotes(quotes, max_age_days)
-    cond = ((cands["rate_date"] == spread["on_date"]) & (cands["_c.f"] == spread["from_code"])
-            & (cands["_c.t"] == spread["to_code"]))
-    hits = cands.join(spread, cond, "left").select(
-        *[cands[c] for c in keep], cands["_cf"], cands["_ct"],
-        F.when(spread["quote"].isNotNull(),
-               F.struct(cands["_c.tier"].alias("tier"), cands["_c.f"].alias("f"),
-                        cands["_c.t"].alias("t"), spread["quote"].alias("rate")))
-        .alias("_hit"))
-    best = hits.groupBy("id").agg(
-        *[F.first(c).alias(c) for c in keep if c != "id"],
-        F.first("_cf").alias("_cf"), F.first("_ct").alias("_ct"),
-        F.min("_hit").alias("_hit"))
-    found = F.col("_hit").isNotNull()
+    spread = _maybe_broadcast(spread_quotes(quotes, max_age_days), quote_rows)
+    readings = [("from_code", "to_code"), ("_cf", "to_code"), ("from_code", "_ct"),
+                ("_cf", "_ct")]
+    out = rows
+    for tier, (fc, tc) in enumerate(readings, 1):
+        q = spread.select(F.col("on_date").alias(f"_d{tier}"), F.col("from_code").alias(f"_f{tier}"),
+                          F.col("to_code").alias(f"_t{tier}"), F.col("quote").alias(f"_q{tier}"))
+        cond = ((out["rate_date"] == q[f"_d{tier}"]) & (_usable(out[fc]) == q[f"_f{tier}"])
+                & (_usable(out[tc]) == q[f"_t{tier}"]))
+        out = out.join(q, cond, "left").drop(f"_d{tier}", f"_f{tier}", f"_t{tier}")
+    hit = [(i, F.col(f"_q{i}").isNotNull()) for i in range(1, 5)]
+
+    def first_hit(values):
+        expr = None
+        for (i, found), value in zip(hit, values):
+            expr = F.when(found, value) if expr is None else expr.when(found, value)
+        return expr
+
     renamed = [F.col(c).alias("stored_" + c) if c in ("from_code", "to_code") else F.col(c)
-               for c in keep]
-    return best.select(
+               for c in rate_rows.columns]
+    return out.select(
         *renamed,
-        F.when(found, F.col("_hit.f")).otherwise(F.col("_cf")).alias("resolved_from_code"),
-        F.when(found, F.col("_hit.t")).otherwise(F.col("_ct")).alias("resolved_to_code"),
-        F.col("_hit.rate").cast(QUOTE_TYPE).alias("resolved_rate"),
-        F.col("_hit.tier").cast("int").alias("tier"))
+        first_hit([F.col(fc) for fc, _ in readings]).otherwise(F.col("_cf"))
+        .alias("resolved_from_code"),
+        first_hit([F.col(tc) for _, tc in readings]).otherwise(F.col("_ct"))
+        .alias("resolved_to_code"),
+        first_hit([F.col(f"_q{i}") for i in range(1, 5)]).cast(QUOTE_TYPE).alias("resolved_rate"),
+        first_hit([F.lit(i) for i in range(1, 5)]).cast("int").alias("tier"))
 
 
 def resolved_rates(exchange_rates: DataFrame, currencies: DataFrame, quotes: DataFrame,
-                   country_currency: DataFrame) -> DataFrame:
+                   country_currency: DataFrame, quote_rows: int | None = None) -> DataFrame:
     """Rate rows with the outcome of the four-tier resolution."""
     return fx_resolve_fallback(rate_rows_with_codes(exchange_rates, currencies), quotes,
-                               country_currency)
+                               country_currency, quote_rows=quote_rows)
 
 
 def exchange_rate_rows(resolved: DataFrame) -> DataFrame:

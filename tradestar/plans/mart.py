@@ -80,10 +80,15 @@ def dim_country(countries: DataFrame, blocs: DataFrame) -> DataFrame:
         *MART_SCHEMAS["dim_country"].fieldNames())
 
 
-def exchange_rate_candidates(sources: dict[str, DataFrame], quotes: DataFrame) -> DataFrame:
-    """Rate rows with resolved rate and codes, ``tier`` and ``fits`` (see fx)."""
+def exchange_rate_candidates(sources: dict[str, DataFrame], quotes: DataFrame,
+                             quote_rows: int | None = None) -> DataFrame:
+    """Rate rows with resolved rate and codes, ``tier`` and ``fits`` (see fx).
+
+    ``quote_rows``, the measured size of the stored quote table, lets the lookups
+    broadcast the quotes when they are proven small.
+    """
     resolved = fx.resolved_rates(sources["exchange_rates"], sources["currencies"], quotes,
-                                 sources["country_currency"])
+                                 sources["country_currency"], quote_rows)
     return fx.exchange_rate_rows(resolved)
 
 
@@ -204,7 +209,8 @@ def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], version: st
                                      version + "/dim_transport", schemas["dim_transport"])
     tables["dim_country"] = _store(spark, dim_country(src["countries"], src["blocs"]),
                                    version + "/dim_country", schemas["dim_country"])
-    rate_rows = _store(spark, exchange_rate_candidates(src, quotes), work + "/rate_rows", None)
+    rate_rows = _store(spark, exchange_rate_candidates(src, quotes, quotes.count()),
+                       work + "/rate_rows", None)
     # Row counts of the stored inputs come from Parquet footers; they bound the outputs.
     rate_bound = src["exchange_rates"].count()
     storage.write_table(rate_rows.filter(F.col("tier").isNull()), reports + "/unresolved_rates")
