@@ -17,6 +17,7 @@ from .operators import cleaning, fx, integrity
 from .operators.keys import dimension_key_lookup as _lookup
 from .operators.keys import surrogate_key as _surrogate_key
 from .plans import mart as _mart
+from .plans import staging as _staging
 from .plans import source as _source
 from .plans import star as _star
 from .plans import views as _views
@@ -84,7 +85,8 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact versus its candidate trades per upper-cased type: counts, sums, drops."""
     src = _src(spark, source_dir, "trades", "trade_types", "exchange_rates")
     mart = _mart.current_mart(spark, source_dir)
-    cands = cleaning.fact_candidates(src["trades"], src["trade_types"], src["exchange_rates"])
+    cands = cleaning.fact_candidates(src["trades"], src["trade_types"], src["exchange_rates"],
+                                     _staging.clean_trades(spark, source_dir))
     s = cands.groupBy("trade_type").agg(F.count(F.lit(1)).alias("source_count"),
                                         F.sum("amount").alias("source_amount"))
     f = mart.fact_trade.groupBy("trade_type").agg(F.count(F.lit(1)).alias("fact_count"),
@@ -148,59 +150,34 @@ def refresh_dashboard_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- source queries
 
-def source_exports_by_country(spark, source_dir):
-    return _source.source_exports_by_country(
-        _src(spark, source_dir, "countries", "trades", "trade_types"), "EXPORT")
-
-
-def source_totals_by_origin_all_types(spark, source_dir):
-    return _source.source_exports_by_country(
-        _src(spark, source_dir, "countries", "trades", "trade_types"), None)
-
-
-def source_export_volume_by_product(spark, source_dir):
-    return _source.source_volume_by_product(
-        _src(spark, source_dir, "trades", "trade_types", "products"), "EXPORT")
-
-
-def source_import_volume_by_product(spark, source_dir):
-    return _source.source_volume_by_product(
-        _src(spark, source_dir, "trades", "trade_types", "products"), "IMPORT")
-
-
-def source_bloc_totals(spark, source_dir):
-    return _source.source_bloc_totals(
-        _src(spark, source_dir, "trades", "countries", "blocs", "exchange_rates"))
-
-
-def source_trading_partners(spark, source_dir):
-    return _source.source_trading_partners(_src(spark, source_dir, "trades", "countries"))
-
-
-_IMPACT_TABLES = ("trades", "trade_types", "countries", "products", "exchange_rates",
-                  "currencies")
-
-
-def fx_impact_exports(spark, source_dir):
-    return _source.fx_impact(_src(spark, source_dir, *_IMPACT_TABLES), "EXPORT")
-
-
-def fx_impact_imports(spark, source_dir):
-    return _source.fx_impact(_src(spark, source_dir, *_IMPACT_TABLES), "IMPORT")
-
-
-def source_transport_share(spark, source_dir):
-    return _source.source_transport_share(_src(spark, source_dir, "trades", "transports"))
-
-
-def source_exports_by_year(spark, source_dir):
-    return _source.source_totals_by_year(
-        _src(spark, source_dir, "trades", "trade_types", "exchange_rates"), "EXPORT")
+def _on_sources(query, tables, *args):
+    """A source-table query run on the stored cleaned trades of the input."""
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return query(_src(spark, source_dir, *tables), *args,
+                     clean=_staging.clean_trades(spark, source_dir))
+    job.__doc__ = query.__doc__
+    return job
 
 
-def source_imports_by_year(spark, source_dir):
-    return _source.source_totals_by_year(
-        _src(spark, source_dir, "trades", "trade_types", "exchange_rates"), "IMPORT")
+source_exports_by_country = _on_sources(
+    _source.source_exports_by_country, ("countries", "trade_types"), "EXPORT")
+source_totals_by_origin_all_types = _on_sources(
+    _source.source_exports_by_country, ("countries", "trade_types"), None)
+source_export_volume_by_product = _on_sources(
+    _source.source_volume_by_product, ("trade_types", "products"), "EXPORT")
+source_import_volume_by_product = _on_sources(
+    _source.source_volume_by_product, ("trade_types", "products"), "IMPORT")
+source_bloc_totals = _on_sources(
+    _source.source_bloc_totals, ("countries", "blocs", "exchange_rates"))
+source_trading_partners = _on_sources(_source.source_trading_partners, ("countries",))
+_IMPACT_TABLES = ("trade_types", "countries", "products", "exchange_rates", "currencies")
+fx_impact_exports = _on_sources(_source.fx_impact, _IMPACT_TABLES, "EXPORT")
+fx_impact_imports = _on_sources(_source.fx_impact, _IMPACT_TABLES, "IMPORT")
+source_transport_share = _on_sources(_source.source_transport_share, ("transports",))
+source_exports_by_year = _on_sources(
+    _source.source_totals_by_year, ("trade_types", "exchange_rates"), "EXPORT")
+source_imports_by_year = _on_sources(
+    _source.source_totals_by_year, ("trade_types", "exchange_rates"), "IMPORT")
 
 
 # ---------------------------------------------------------------- loading and cleaning

@@ -103,13 +103,14 @@ def quarantine_bad_trades(trades: DataFrame, parents: dict[str, DataFrame]) -> D
 
 
 def fact_candidates(trades: DataFrame, trade_types: DataFrame,
-                    exchange_rates: DataFrame) -> DataFrame:
+                    exchange_rates: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Trades that may enter the fact, with their upper-cased type name.
 
     Distinct rows of non-conflicting ids, no NULL column, |amount| under the declared
-    limit, a known type and an existing rate row.
+    limit, a known type and an existing rate row.  ``clean`` may pass the already
+    cleaned trades (``dedupe_trades`` of ``trades``).
     """
-    clean = dedupe_trades(trades)
+    clean = dedupe_trades(trades) if clean is None else clean
     ok = ~any_null(TRADE_COLUMNS) & (F.abs(F.col("amount")) < AMOUNT_LIMIT)
     types = trade_types.select(F.col("id").alias("type_id"),
                                F.upper("name").alias("trade_type"))

@@ -112,7 +112,8 @@ def dim_date(rate_dim: DataFrame, staging: str | None = None,
 
 
 def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
-               staging: str | None = None, row_bound: int | None = None) -> DataFrame:
+               staging: str | None = None, row_bound: int | None = None,
+               clean: DataFrame | None = None) -> DataFrame:
     """One row per clean trade found in every dimension, numbered by trade id.
 
     Candidates are numbered before the lookups.  The lookups are left joins on the
@@ -120,7 +121,7 @@ def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
     dimension are dropped afterwards.
     """
     cands = fact_candidates(sources["trades"], sources["trade_types"],
-                            sources["exchange_rates"])
+                            sources["exchange_rates"], clean)
     prod = dims["dim_product"].select("product_id", "product_sk")
     trans = dims["dim_transport"].select("transport_id", "transport_sk")
     orig = dims["dim_country"].select(F.col("country_id").alias("origin_id"),
@@ -180,8 +181,11 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
     storage.write_table(validate_sources(src), version + "/_reports/validation")
 
     tables = build_dimensions(spark, src, version)
-    tables["fact_trade"] = _store(spark, fact_trade(src, tables, work + "/sk_trade",
-                                                    src["trades"].count()),
+    from .staging import clean_trades
+
+    fact = fact_trade(src, tables, work + "/sk_trade", src["trades"].count(),
+                      clean_trades(spark, source_dir))
+    tables["fact_trade"] = _store(spark, fact,
                                   version + "/fact_trade", MART_SCHEMAS["fact_trade"],
                                   [FACT_PARTITION])
     counts = {name: tables[name].count() for name in MART_TABLES}
