@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from ..operators.cleaning import fact_candidates
 from ..operators.keys import small_surrogate_key, surrogate_key
 from ..sources import storage
 from ..sources.specs import AMOUNT_TYPE, MART_SCHEMAS, MART_TABLES
-from ..sources.tables import load_sources, source_paths
+from ..sources.tables import balanced, load_sources, read_source, source_paths
 
 FACT_PARTITION = "trade_type"
 
@@ -177,18 +178,24 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
     version = storage.new_version(base)
     work = version + "/_work"
     src = load_sources(spark, source_dir)
+    # Validation and cleaning both read every trade: read them once, spread over the
+    # cluster's cores when the input arrives in fewer splits, and keep them for the build.
+    src["trades"] = balanced(src["trades"]).persist(StorageLevel.MEMORY_AND_DISK)
 
     storage.write_table(validate_sources(src), version + "/_reports/validation")
 
     tables = build_dimensions(spark, src, version)
     from .staging import clean_trades
 
-    fact = fact_trade(src, tables, work + "/sk_trade", src["trades"].count(),
-                      clean_trades(spark, source_dir))
+    trade_rows = read_source(spark, source_dir, "trades").count()
+
+    fact = fact_trade(src, tables, work + "/sk_trade", trade_rows,
+                      clean_trades(spark, source_dir, src["trades"]))
     tables["fact_trade"] = _store(spark, fact,
                                   version + "/fact_trade", MART_SCHEMAS["fact_trade"],
                                   [FACT_PARTITION])
     counts = {name: tables[name].count() for name in MART_TABLES}
+    src["trades"].unpersist()
     storage.commit_version(spark, version, fingerprint,
                            {"source_dir": source_dir, "row_counts": counts})
     storage.delete_own(spark, work)

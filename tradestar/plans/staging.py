@@ -28,8 +28,12 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1(json.dumps([storage.code_fingerprint(), files]).encode()).hexdigest()
 
 
-def clean_trades(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trades of ``source_dir`` without repeats and conflicting ids (stored)."""
+def clean_trades(spark: SparkSession, source_dir: str,
+                 trades: DataFrame | None = None) -> DataFrame:
+    """The trades of ``source_dir`` without repeats and conflicting ids (stored).
+
+    ``trades`` may pass the raw trades already read (and balanced) by the caller.
+    """
     base = f"{storage.dataset_root(spark, source_dir)}/clean_trades"
     fingerprint = _fingerprint(spark, source_dir)
     path = _SESSION.get((base, fingerprint))
@@ -37,7 +41,8 @@ def clean_trades(spark: SparkSession, source_dir: str) -> DataFrame:
         found = storage.latest_version(spark, base, fingerprint)
         if found is None:
             version = storage.new_version(base)
-            storage.write_table(dedupe_trades(read_source(spark, source_dir, "trades")),
+            raw = trades if trades is not None else read_source(spark, source_dir, "trades")
+            storage.write_table(dedupe_trades(raw),
                                 version + "/trades", ["type_id"])
             storage.commit_version(spark, version, fingerprint, {"source_dir": source_dir})
             path = version
