@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import all_true, any_true
+from ..functions.numeric import all_true
 from ..functions.text import uppercase_columns
 from ..operators import fx
 from ..operators.cleaning import fact_candidates

@@ -19,11 +19,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     """All (or the named) source tables as lazy DataFrames keyed by table name."""
-    return {n: read_source(spark, source_dir, n) for n in (names or SOURCE_SPECS)}
+    return {n: read_source(spark, source_dir, n)
+            for n in (SOURCE_SPECS if names is None else names)}
 
 
 def source_paths(source_dir: str, names=None) -> list[str]:
-    return [source_path(source_dir, n) for n in (names or SOURCE_SPECS)]
+    return [source_path(source_dir, n) for n in (SOURCE_SPECS if names is None else names)]
 
 
 def balanced(df: DataFrame) -> DataFrame:

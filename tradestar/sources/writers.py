@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import all_true, any_true
+from ..functions.numeric import any_true
 from pyspark.sql import types as T
 
 

@@ -23,7 +23,7 @@ def stream_fx_quotes(spark: SparkSession, source_dir: str, stream_folder=None,
     corrections and backfills arrive in.  Each micro-batch stores the whole table (it is
     bounded by days times currency pairs) as a new committed version.
     """
-    root = root or _stream_root(spark, source_dir, "fx_quotes")
+    root = root or _stream_root(spark, source_dir, "fx_quotes", [])
     stream = (spark.readStream.schema(SOURCE_SPECS["fx_responses"].schema)
               .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", files_per_batch)
               .parquet(stream_folder or source_dir))
