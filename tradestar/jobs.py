@@ -341,6 +341,16 @@ def fx_resolution_summary(spark, source_dir):
     return fx.fx_resolution_summary(_resolved(spark, source_dir))
 
 
+def unresolved_rate_rows(spark, source_dir):
+    """Stored rate rows that no tier resolves, with stored and repaired codes."""
+    return fx.unresolved_rate_rows(_resolved(spark, source_dir))
+
+
+def fx_quote_gaps(spark, source_dir):
+    """Business days inside each quoted pair's span that have no usable quote."""
+    return fx.fx_quote_gaps(_quotes(spark, source_dir))
+
+
 def currency_code_repair(spark, source_dir):
     src = _src(spark, source_dir, "currencies", "country_currency")
     return fx.currency_code_repair(src["currencies"], src["country_currency"],

@@ -268,3 +268,34 @@ def fx_rate_changes(exchange_rates: DataFrame) -> DataFrame:
         "id", "from_currency_id", "to_currency_id", "rate_date", "rate",
         prev.cast("decimal(14,4)").alias("previous_rate"),
         (F.col("rate") - prev).cast("decimal(15,4)").alias("rate_change"))
+
+
+def unresolved_rate_rows(resolved: DataFrame) -> DataFrame:
+    """Rate rows that no tier resolves, with the stored codes and the repairs tried.
+
+    These are the rows that keep their stored rate in the rate dimension; the list shows
+    which currency codes need a better country-to-currency entry or a provider quote.
+    """
+    return resolved.filter(F.col("tier").isNull()).select(
+        "id", "rate_date", F.col("stored_from_code").alias("from_code"),
+        F.col("stored_to_code").alias("to_code"),
+        F.col("resolved_from_code").alias("repaired_from_code"),
+        F.col("resolved_to_code").alias("repaired_to_code"),
+        F.col("rate").alias("stored_rate"))
+
+
+def fx_quote_gaps(quotes: DataFrame) -> DataFrame:
+    """(from_code, to_code, missing_date): business days with no quote for a quoted pair.
+
+    For each pair, every Monday to Friday between its first and last quote date that has
+    no usable quote.  The days are generated per pair from its own span (``sequence``),
+    so no calendar is crossed with the pairs; rate lookups on these days fall back to an
+    older quote, or miss when it is more than a week old.
+    """
+    spans = quotes.groupBy("from_code", "to_code").agg(F.min("quote_date").alias("_lo"),
+                                                       F.max("quote_date").alias("_hi"))
+    days = spans.select("from_code", "to_code",
+                        F.explode(F.sequence("_lo", "_hi")).alias("missing_date"))
+    weekdays = days.filter(~F.dayofweek("missing_date").isin(1, 7))
+    have = quotes.select("from_code", "to_code", F.col("quote_date").alias("missing_date"))
+    return weekdays.join(have, ["from_code", "to_code", "missing_date"], "left_anti")
