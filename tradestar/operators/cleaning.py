@@ -65,17 +65,21 @@ def any_null(cols) -> Column:
 
 def with_reference_flags(trades: DataFrame, parents: dict[str, DataFrame],
                          references=TRADE_REFERENCES) -> DataFrame:
-    """Add ``<column>_ok``: the value names an existing id of its parent table.
+    """Add ``<column>_ok``: the value is NULL or names an existing id of its parent.
 
-    Parent ids are unique, so the left joins never multiply rows.  Spark broadcasts a
-    parent only when its measured size is under the broadcast threshold and otherwise
-    shuffles both sides.
+    The orphan values of each column are found first: the column's distinct values (a
+    combinable aggregation, one row per value) anti-joined to the parent's ids.  The
+    trades then join only that small set of orphan values, never a whole parent table,
+    so a growing parent (products, rates) costs no shuffle of the trades.
     """
     out = trades
     for col, parent in references:
-        ids = parents[parent].select(F.col("id").alias("_pid")).distinct()
-        out = (out.join(ids, out[col] == ids["_pid"], "left")
-               .withColumn(col + "_ok", F.col("_pid").isNotNull()).drop("_pid"))
+        ids = parents[parent].select(F.col("id").alias("_v"))
+        orphans = (trades.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
+                   .distinct().join(ids, "_v", "left_anti")
+                   .select(F.col("_v").alias("_orphan"), F.lit(True).alias("_hit")))
+        out = (out.join(orphans, out[col] == orphans["_orphan"], "left")
+               .withColumn(col + "_ok", F.col("_hit").isNull()).drop("_orphan", "_hit"))
     return out
 
 
