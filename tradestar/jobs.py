@@ -130,6 +130,7 @@ transport_share = _on_star(_star.transport_share)
 yearly_totals_by_type = _on_star(_star.yearly_totals_by_type)
 top_exporters = _on_star(_star.top_exporters, 10)
 bloc_trade_matrix = _on_star(_star.bloc_trade_matrix)
+trade_volume_by_category = _on_star(_star.trade_volume_by_category)
 approx_distinct_products_by_origin = _on_star(_star.approx_distinct_products_by_origin)
 approx_amount_quantiles = _on_star(_star.approx_amount_quantiles)
 product_import_vs_export = _on_star(_views.product_import_vs_export)

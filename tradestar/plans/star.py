@@ -159,3 +159,20 @@ def approx_amount_quantiles(mart, accuracy: int = 10000) -> DataFrame:
     return agg.select("trade_type", "trade_count",
                       *[F.col("_q")[i].cast("decimal(15,2)").alias(n)
                         for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def trade_volume_by_category(mart) -> DataFrame:
+    """(category, trade_type, trade_count, volume, total_amount) per product category.
+
+    The fact is aggregated by product key first; the category comes from the product
+    dimension (products sharing a category name form one row; products of an unknown
+    category are not in the mart).
+    """
+    by_key = mart.fact_trade.groupBy("product_sk", "trade_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"),
+        F.sum("amount").alias("_amt"))
+    named = by_key.join(mart.dim_product.select("product_sk", "category"), "product_sk")
+    return named.groupBy("category", "trade_type").agg(
+        F.sum("_n").cast("bigint").alias("trade_count"),
+        F.sum("_q").cast("bigint").alias("volume"),
+        _sum_amount("_amt").alias("total_amount"))
