@@ -160,6 +160,31 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1(payload.encode()).hexdigest()
 
 
+# Static tables the dimensions are built from (everything but the trades).
+DIMENSION_SOURCES = ["products", "categories", "transports", "countries", "blocs",
+                     "exchange_rates", "currencies", "country_currency", "fx_responses"]
+
+
+def inputs_fingerprint(spark: SparkSession, source_dir: str, tables) -> str:
+    """Digest of some input tables' files and of the package code."""
+    import hashlib
+    import json
+
+    files = storage.file_fingerprint(spark, source_paths(source_dir, list(tables)))
+    payload = json.dumps([storage.code_fingerprint(), files])
+    return hashlib.sha1(payload.encode()).hexdigest()[:12]
+
+
+def published_dimensions(spark: SparkSession, source_dir: str):
+    """The dimensions of the newest published mart, if built from the same static
+    tables and code as ``source_dir`` holds now; otherwise None."""
+    found = storage.latest_version(spark, mart_base(spark, source_dir))
+    if found and found[1].get("static") == inputs_fingerprint(spark, source_dir,
+                                                              DIMENSION_SOURCES):
+        return open_dimensions(spark, found[0])
+    return None
+
+
 def _store(spark, df: DataFrame, path: str, schema, partition_by=None) -> DataFrame:
     storage.write_table(df, path, partition_by)
     return storage.read_table(spark, path, schema)
@@ -196,8 +221,9 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
                                   [FACT_PARTITION])
     counts = {name: tables[name].count() for name in MART_TABLES}
     src["trades"].unpersist()
+    static = inputs_fingerprint(spark, source_dir, DIMENSION_SOURCES)
     storage.commit_version(spark, version, fingerprint,
-                           {"source_dir": source_dir, "row_counts": counts})
+                           {"source_dir": source_dir, "row_counts": counts, "static": static})
     storage.delete_own(spark, work)
     return open_mart(spark, version)
 
@@ -235,7 +261,7 @@ def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], version: st
     return tables
 
 
-DIMENSIONS = MART_TABLES[:-1]
+DIMENSIONS = MART_TABLES[:-1]  # the five dimension tables
 
 
 def open_dimensions(spark: SparkSession, version: str) -> dict[str, DataFrame]:
