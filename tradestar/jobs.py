@@ -58,26 +58,32 @@ def rebuild_mart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_product(spark, source_dir):
+    """Product dimension of the published mart: products with a known category, names and codes upper-cased, keyed by product id."""
     return _mart.current_mart(spark, source_dir).dim_product
 
 
 def dim_transport(spark, source_dir):
+    """Transport dimension of the published mart: every mode, name upper-cased, keyed by id."""
     return _mart.current_mart(spark, source_dir).dim_transport
 
 
 def dim_country(spark, source_dir):
+    """Country dimension of the published mart: countries with a known bloc, names and codes upper-cased, keyed by country id."""
     return _mart.current_mart(spark, source_dir).dim_country
 
 
 def dim_exchange_rate(spark, source_dir):
+    """Rate dimension of the published mart: rates with both currencies, rate and codes resolved from provider quotes, keyed by rate id."""
     return _mart.current_mart(spark, source_dir).dim_exchange_rate
 
 
 def dim_date(spark, source_dir):
+    """Date dimension of the published mart: the distinct rate dates with their parts, keyed in date order."""
     return _mart.current_mart(spark, source_dir).dim_date
 
 
 def fact_trade(spark, source_dir):
+    """Trade fact of the published mart: one row per clean trade found in every dimension."""
     return _mart.current_mart(spark, source_dir).fact_trade
 
 
@@ -237,18 +243,22 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark, source_dir):
+    """(id, column_name, null_rows) for every trade id and column holding a NULL."""
     return integrity.check_not_null(read_source(spark, source_dir, "trades"))
 
 
 def check_unique(spark, source_dir):
+    """Repeated values of the declared primary and unique keys of the source tables."""
     return integrity.check_unique(_src(spark, source_dir))
 
 
 def check_foreign_keys(spark, source_dir):
+    """Orphan values of the ten source foreign keys, with the number of rows holding each."""
     return integrity.check_foreign_keys(_src(spark, source_dir))
 
 
 def check_type_limits(spark, source_dir):
+    """Values too long or too large for the types the source declares."""
     return integrity.check_type_limits(_src(spark, source_dir))
 
 
@@ -280,6 +290,7 @@ def append_to_mart_table(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keys and text
 
 def uppercase_columns(spark, source_dir):
+    """Countries with name and ISO code upper-cased, other columns and rows unchanged."""
     from .functions.text import uppercase_columns as upper_cols
     return upper_cols(read_source(spark, source_dir, "countries"), ["name", "iso_code"])
 
@@ -302,6 +313,7 @@ def dimension_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exchange rates
 
 def country_to_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country with the currency of its ISO code (matched upper-cased; NULL when unknown)."""
     src = _src(spark, source_dir, "countries", "country_currency")
     return fx.country_to_currency(src["countries"].select("id", "iso_code"), "iso_code",
                                   src["country_currency"])
@@ -322,6 +334,7 @@ def _rate_rows(spark, source_dir):
 
 
 def fx_rate_lookup(spark, source_dir):
+    """For each coded rate row, the latest quote of its exact pair at most seven days old."""
     _, rows = _rate_rows(spark, source_dir)
     return fx.fx_rate_lookup(rows, _quotes(spark, source_dir))
 
@@ -332,6 +345,7 @@ def _resolved(spark, source_dir):
 
 
 def fx_resolve_fallback(spark, source_dir):
+    """Each coded rate row resolved by four readings of its codes, with the tier that resolved it."""
     return _resolved(spark, source_dir).select(
         "id", "rate_date", F.col("resolved_from_code").alias("from_code"),
         F.col("resolved_to_code").alias("to_code"), F.col("resolved_rate").alias("rate"),
@@ -339,6 +353,7 @@ def fx_resolve_fallback(spark, source_dir):
 
 
 def fx_resolution_summary(spark, source_dir):
+    """Number of rate rows per resolving tier, NULL for rows no tier resolves."""
     return fx.fx_resolution_summary(_resolved(spark, source_dir))
 
 
@@ -353,37 +368,44 @@ def fx_quote_gaps(spark, source_dir):
 
 
 def currency_code_repair(spark, source_dir):
+    """Each currency code classified as a quoted currency, a country code or unknown, and repaired."""
     src = _src(spark, source_dir, "currencies", "country_currency")
     return fx.currency_code_repair(src["currencies"], src["country_currency"],
                                    _quotes(spark, source_dir))
 
 
 def fx_rate_changes(spark, source_dir):
+    """Each stored rate row with the previous rate of its pair and the change since then."""
     return fx.fx_rate_changes(read_source(spark, source_dir, "exchange_rates"))
 
 
 # ---------------------------------------------------------------- streaming
 
 def stream_yearly_totals_by_type(spark, source_dir):
+    """Yearly totals per trade type, kept current while trades stream in."""
     from .streaming.trades import stream_yearly_totals_by_type as run
     return run(spark, source_dir)
 
 
 def stream_exports_by_country(spark, source_dir):
+    """Export value per country name, kept current while trades stream in."""
     from .streaming.trades import stream_exports_by_country as run
     return run(spark, source_dir)
 
 
 def stream_transport_share(spark, source_dir):
+    """Trade count and share per transport mode, kept current while trades stream in."""
     from .streaming.trades import stream_transport_share as run
     return run(spark, source_dir)
 
 
 def stream_trade_quarantine(spark, source_dir):
+    """Streaming trades validated into accepted and rejected sets, with the first failed reason."""
     from .streaming.trades import stream_trade_quarantine as run
     return run(spark, source_dir)
 
 
 def stream_fx_quotes(spark, source_dir):
+    """The daily quote table, kept current while provider responses stream in."""
     from .streaming.quotes import stream_fx_quotes as run
     return run(spark, source_dir)

@@ -43,10 +43,12 @@ def volume_by_product(mart, trade_type: str) -> DataFrame:
 
 
 def export_volume_by_product(mart) -> DataFrame:
+    """(product, volume): exported quantity per product name."""
     return volume_by_product(mart, "EXPORT")
 
 
 def import_volume_by_product(mart) -> DataFrame:
+    """(product, volume): imported quantity per product name."""
     return volume_by_product(mart, "IMPORT")
 
 
