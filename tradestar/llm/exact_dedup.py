@@ -132,7 +132,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     links = stored(_owned(entries, bucket_chars).select("key", "text", "row", "copies", "id")
                    .mapInArrow(_link_owned, "slot long, keep_row long, copies long, id long"), "hash-links")
     groups = links.groupBy("keep_row").agg(F.sum("copies").alias("group_size"), F.max("id").alias("keep_id"))
-    return (entries.select("id", "row", "slot", "text_sha256").join(links.select("slot", "keep_row"), "slot").join(groups, "keep_row")
+    # The links hold a popular text once per batch, so they meet the groups before the documents do.
+    links = links.select("slot", "keep_row").join(groups, "keep_row")
+    return (entries.select("id", "row", "slot", "text_sha256").join(links, "slot")
             .select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"))
 
 

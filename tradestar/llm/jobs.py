@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradestar.llm import exact_dedup, simhash
+from tradestar.llm import bpe, exact_dedup, quality_rules, simhash
 from tradestar.llm.shared import read_table
 
 
@@ -13,6 +14,26 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(read_table(spark, source_dir, "documents"))
 
 
+def trusted_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids of documents labelled as good and not toxic."""
+    return read_table(spark, source_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return quality_rules.judge(docs, trusted_ids(spark, source_dir)).select("doc_id", "quality.*")
+
+
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    spec = bpe.tokenizer_spec()
+    docs = read_table(spark, source_dir, "documents")
+    encoded = docs.select("doc_id", bpe.token_ids(docs.text, spec).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(bpe.decoded(F.col("ids"), spec).cast("binary"), 256).alias("decoded_sha256"))
+
+
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash of three-word shingles, at most 3 bits apart."""
     return simhash.near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=3, distance=3)
