@@ -31,6 +31,8 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Chunks whose tokens a task remembers; beyond them it starts afresh.
 REMEMBERED = 400_000
+#: Characters that are indexed together, which bounds a task's memory.
+BLOCK_CHARS = 6_000_000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -148,6 +150,15 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian 32-bit integers."""
+        ids, start, held = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            held += len(text)
+            if held >= BLOCK_CHARS or end == len(texts):
+                ids += self._encode_block(texts[start:end])
+                start, held = end, 0
+        return ids
+
+    def _encode_block(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = dict(self.special)
         seen: dict[str, str] = {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import bpe, exact_dedup, quality_rules, simhash
+from tradestar.llm import bpe, exact_dedup, mixing, quality_rules, simhash, url_rules
 from tradestar.llm.shared import read_table
 
 
@@ -34,6 +34,32 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.sha2(bpe.decoded(F.col("ids"), spec).cast("binary"), 256).alias("decoded_sha256"))
 
 
+#: Shares of the words that each language shall have in the training mix.
+LANGUAGE_TARGETS = {"de": 0.15, "en": 0.55, "es": 0.15, "fr": 0.15}
+
+
+def language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate and copies of every document that bring the languages to their target shares."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    return mixing.mix(docs, docs, LANGUAGE_TARGETS).select("doc.doc_id", "n_words", "posterior", "rate", "copies")
+
+
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash of three-word shingles, at most 3 bits apart."""
     return simhash.near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=3, distance=3)
+
+
+#: Host, path and verdict of the URL rules.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).select("page_id", "judged.*")

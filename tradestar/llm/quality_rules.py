@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestar.llm.ngrams import joined_hashes, total_weight, weight_array, word_hashes
-from tradestar.llm.shared import bind, words
+from tradestar.llm.shared import bind, fixed_sample, words
 
 BUCKETS = 1 << 16
 #: Trusted documents that the target multinomial is estimated from, at most.
@@ -72,7 +72,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str
     The corpus counts cover all documents.  Of ``trusted``, a table of ids, the
     ``trusted_rows`` ids with the smallest hash are used.
     """
-    ids = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(trusted_rows)
+    ids = fixed_sample(trusted.select(F.col(id_col).alias("id")), trusted_rows)
     marked = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "id", "left")
     grams = bind(word_hashes(words(F.col("text"))), lambda one: F.concat(one, joined_hashes(one, 1)))
     counts = (marked.select("trusted", F.explode(grams).alias("gram")).groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))

@@ -71,3 +71,12 @@ def bind(value: Column, use) -> Column:
 def words(text: Column) -> Column:
     """The words of a text as an array; NULL has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), lambda w: w != "")
+
+
+def fixed_sample(ids: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` distinct ids of a one-column table: those with the smallest hash.
+
+    The sample has a fixed bound, so it may be broadcast, and it doesn't change between runs.
+    """
+    name = ids.columns[0]
+    return ids.where(F.col(name).isNotNull()).distinct().orderBy(F.xxhash64(name), name).limit(rows)
