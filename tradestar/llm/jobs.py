@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import bpe, exact_dedup, mixing, quality_rules, simhash, url_rules
+from tradestar.llm import bpe, exact_dedup, mixing, pseudonyms, quality_rules, simhash, url_rules
 from tradestar.llm.shared import read_table
 
 
@@ -34,6 +34,16 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.sha2(bpe.decoded(F.col("ids"), spec).cast("binary"), 256).alias("decoded_sha256"))
 
 
+def private_values_replaced(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with format-preserving pseudonyms for the personal data in its text.
+
+    The key comes from ``spark.tradestar.pseudonym.key`` unless given; without either, a
+    fixed one is used, which links equal values but lets anybody undo the permutation.
+    """
+    key = key or spark.conf.get("spark.tradestar.pseudonym.key", "unset")
+    return pseudonyms.pseudonymised(read_table(spark, source_dir, "documents").select("doc_id", "text"), key)
+
+
 #: Shares of the words that each language shall have in the training mix.
 LANGUAGE_TARGETS = {"de": 0.15, "en": 0.55, "es": 0.15, "fr": 0.15}
 
