@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import bpe, exact_dedup, mixing, pseudonyms, quality_rules, simhash, url_rules
+from tradestar.llm import bpe, exact_dedup, mixing, pseudonyms, quality_rules, repeats, simhash, training_order, url_rules, weak_labels
 from tradestar.llm.shared import read_table
 
 
@@ -25,15 +25,39 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_rules.judge(docs, trusted_ids(spark, source_dir)).select("doc_id", "quality.*")
 
 
-def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+def encoded(docs: DataFrame) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     spec = bpe.tokenizer_spec()
-    docs = read_table(spark, source_dir, "documents")
     encoded = docs.select("doc_id", bpe.token_ids(docs.text, spec).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(bpe.decoded(F.col("ids"), spec).cast("binary"), 256).alias("decoded_sha256"))
 
 
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again."""
+    return encoded(read_table(spark, source_dir, "documents"))
+
+
+def weak_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Votes, probability and verdict of the quality classifier for every document."""
+    return weak_labels.score(read_table(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+
+
+#: Key of the training order; another one gives another order.
+ORDER_KEY = 20_240
+
+
+def training_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manifest of the shards that hold all documents as token sequences in training order."""
+    return training_order.materialise(read_table(spark, source_dir, "documents"), bpe.tokenizer_spec(), ORDER_KEY)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in repeated passages, and a digest of what is left."""
+    found = repeats.without_repeats(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.col("text_sha256").alias("kept_sha256"))
+
+
 def private_values_replaced(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """Every document with format-preserving pseudonyms for the personal data in its text.
 

@@ -197,3 +197,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = rooted.join(ids, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one document of each group that :func:`near_duplicates` finds."""
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "near-duplicate-rows")
+    found = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", shingle_words, distance)
+    return rows.join(found.where("row = component_id"), "row", "left_semi").select("doc.*")
