@@ -112,7 +112,8 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucke
     chosen = docs.select(docs[id_col].alias("id"), docs[text_col].alias(text_col)).join(F.broadcast(sample), "id")
     some = bind(F.transform(features(F.col(text_col)), lambda h: F.pmod(h, F.lit(buckets)).cast("int")),
                 lambda all_: F.filter(all_, lambda _, i: i % F.greatest(F.ceil(F.size(all_) / TRAINING_FEATURES), F.lit(1)) == 0))
-    rows = chosen.select(some.alias("features"), votes(F.col(text_col)).alias("votes")).where("size(features) > 0").toArrow()
+    # A filter on the features here would be moved before the join, and make them of all documents.
+    rows = chosen.select(some.alias("features"), votes(F.col(text_col)).alias("votes")).toArrow()
     found = [np.asarray(x.values) for x in rows.column("features")]
     weights = fit_scorer(found, np.array([label_of[tuple(v)] for v in rows.column("votes").to_pylist()]), buckets) if found else np.zeros(buckets + 1)
     table = docs.sparkSession.createDataFrame(list(enumerate(weights[:-1].tolist())), "bucket long, weight double")
