@@ -72,8 +72,8 @@ def _packed_sequences(spec: str, separator: int, kind: np.dtype, length: int):
             return batch
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 2500):
+                part = batch.slice(at, 2500)
                 for doc, found in zip(part.column("id").to_pylist(), codec(spec).encode([t or "" for t in part.column("text").to_pylist()])):
                     tokens.append(np.append(np.frombuffer(found, dtype="<u4").astype(kind), kind.type(separator)))
                     ids.append(doc)
