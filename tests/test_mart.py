@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from tradestar import jobs
 from tradestar.operators.integrity import check_mart_integrity
 from tradestar.plans import mart as M
 from tradestar.plans import star, views
@@ -89,3 +93,17 @@ def test_star_plans_stay_in_the_jvm_without_cartesian_products(spark, built, que
     plan = out.getvalue()
     for bad in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_an_empty_type_name_stays_a_name(spark, tmp_path):
+    source = tmp_path / "source"
+    shutil.copytree(data_dir("sf0.001"), source)
+    types = pq.read_table(source / "trade_types.parquet").to_pandas()
+    types.loc[types.index[-1], "name"] = ""
+    os.chmod(source, 0o755)
+    (source / "trade_types.parquet").unlink()
+    types.to_parquet(source / "trade_types.parquet", index=False)
+    found = {r.trade_type: r for r in jobs.mart_reconciliation(spark, str(source)).collect()}
+    assert "" in found and None not in found
+    assert found[""].fact_count > 0
+    assert all(r.dropped >= 0 for r in found.values())

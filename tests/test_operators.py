@@ -45,7 +45,7 @@ def test_surrogate_key_distinct_values_and_empty_input(spark, tmp_path):
 
 def test_small_path_equals_distributed_path(spark, tmp_path):
     df = spark.range(0, 5000, 7).withColumnRenamed("id", "k").repartition(5)
-    small = surrogate_key(df, "k", "sk", row_bound=5000)
+    small = small_surrogate_key(df, "k", "sk")
     big = surrogate_key(df, "k", "sk", str(tmp_path / "big"))
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
 
@@ -233,3 +233,28 @@ def test_append_keeps_rows_and_refuses_batch_that_does_not_fit(spark, tmp_path):
         append_rows(spark, path, bad)
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [
         (1, "a"), (1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("column, value", [("whole", "2.9"), ("money", "1.239")])
+def test_append_refuses_values_it_would_change(spark, tmp_path, column, value):
+    path = str(tmp_path / "stored")
+    spark.sql("select 1 as whole, cast(1.25 as decimal(10,2)) as money").write.parquet(path)
+    batch = spark.sql("select 2 as whole, 3.50 as money").withColumn(column, F.expr(value))
+    with pytest.raises(BatchDoesNotFit):
+        append_rows(spark, path, batch)
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_quotes_need_valid_json_and_real_numbers(spark):
+    # Made-up provider answers; only the first and the last are valid JSON.
+    bodies = ['{"rates":{"AAA":5.1,"BBB":"5.1","CCC":0,"DDD":0.000000001,"EEE":null}}',
+              "{'rates':{'FFF':5.1}}", '{"rates":{"GGG":5.1}} more', '{"rates":{"HHH":5.1}}] more',
+              '{"rates":{"III":5.1', '{"rates":7}', "", None, ' {"rates":{"JJJ":2}} ']
+    rows = [(D(2024, 1, 2), "USD", dt.datetime(2024, 1, 2, i), body) for i, body in enumerate(bodies)]
+    got = fx.fx_quotes_from_json(_responses(spark, rows)).collect()
+    assert {r.to_code: r.rate for r in got} == {"AAA": Decimal("5.1"), "DDD": Decimal(0), "JJJ": Decimal(2)}
+
+
+def test_title_starts_at_the_first_letter(spark):
+    df = spark.createDataFrame([("COCOS (KEELING) ISLANDS",), ("",), (None,)], "c string")
+    assert [r[0] for r in df.select(word_title(F.col("c"))).collect()] == ["Cocos (Keeling) Islands", "", None]

@@ -24,6 +24,12 @@ def word_title(col: Column) -> Column:
     """First letter of each blank-separated word upper case, all other letters lower.
 
     A letter after a hyphen or apostrophe stays lower case (``GUINEA-BISSAU`` ->
-    ``Guinea-bissau``), which is what ``initcap`` does.
+    ``Guinea-bissau``); signs before a word's first letter are kept (``(KEELING)`` ->
+    ``(Keeling)``).
     """
-    return F.initcap(col)
+    def titled(word: Column) -> Column:
+        start = F.length(F.regexp_extract(word, r"^\P{L}*", 0))
+        return F.concat(F.substr(word, F.lit(1), start), F.upper(F.substr(word, start + 1, F.lit(1))),
+                        F.lower(F.substr(word, start + 2)))
+
+    return F.array_join(F.transform(F.split(col, " "), titled), " ")

@@ -4,7 +4,7 @@ A source folder holds one Parquet file per source table (``trades.parquet`` ...)
 Results that a job stores go under ``dataset_root(spark, source_dir)`` in shared storage
 (see ``tradestar.sources.storage``), always into new version folders, so a job never
 overwrites what another run wrote.  Queries "on the star" read the published mart of the
-folder, which the first of them builds (once per input and code version).
+folder, which the first of them builds (once per state of the input).
 """
 
 from __future__ import annotations

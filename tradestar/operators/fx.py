@@ -9,8 +9,8 @@ repaired to their currency through ``country_currency``.  Everything is joins:
 * a quote covers its own date and the following days, up to ``max_age_days`` and never
   past the pair's next quote, so the as-of lookup becomes an equi-join on
   (date, from, to) (``spread_quotes``);
-* the four readings of a rate row are exploded into candidate rows, joined once to the
-  spread quotes, and the lowest tier with a quote wins per row.
+* each of the four readings of a rate row is one equi-join to the spread quotes, and the
+  first reading with a quote wins.
 """
 
 from __future__ import annotations
@@ -26,15 +26,23 @@ MAX_AGE_DAYS = 7
 def parsed_quotes(responses: DataFrame) -> DataFrame:
     """(quote_date, from_code, fetched_at, to_code, rate): every usable quote of every
     response.  A body that is not JSON or has no ``rates`` object yields nothing; a
-    target whose value is zero, NULL or not a number yields no quote."""
-    parsed = responses.select(
-        "quote_date", "from_code", "fetched_at",
-        F.from_json("body", "rates map<string,string>")["rates"].alias("rates"))
-    return (parsed.select("quote_date", "from_code", "fetched_at",
-                          F.explode("rates").alias("to_code", "raw"))
-            .withColumn("rate", F.expr(f"try_cast(raw as {QUOTE_TYPE.simpleString()})"))
-            .filter(F.col("rate").isNotNull() & (F.col("rate") != 0))
-            .drop("raw"))
+    target whose value is zero, NULL or not a number yields no quote.
+
+    Spark's JSON reader ignores what follows a value, so the body is read as the first
+    element of an array with a closing mark: text after the body hides or moves the mark.
+    """
+    marked = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"last":true}]')),
+                         "array<struct<rates map<string,variant>, last boolean>>",
+                         {"allowSingleQuotes": "false"})
+    whole = (F.size("parsed") == 2) & F.col("parsed")[1]["last"]
+    values = (responses.select("quote_date", "from_code", "fetched_at", marked.alias("parsed"))
+              .select("quote_date", "from_code", "fetched_at",
+                      F.explode(F.when(whole, F.col("parsed")[0]["rates"])).alias("to_code", "raw")))
+    number = F.when(F.schema_of_variant("raw").rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+                    F.try_variant_get("raw", "$", "double"))
+    return (values.filter(number != 0)
+            .withColumn("rate", F.try_variant_get("raw", "$", QUOTE_TYPE.simpleString()))
+            .filter(F.col("rate").isNotNull()).drop("raw"))
 
 
 def quote_order():
@@ -123,25 +131,8 @@ def fx_rate_lookup(rate_rows: DataFrame, quotes: DataFrame,
                     spread["quote_date"], spread["quote"]))
 
 
-# A spread-quote table of at most this many rows is broadcast to the rate lookups.
-BROADCAST_QUOTE_ROWS = 5_000_000
-
-
-def _maybe_broadcast(spread: DataFrame, quote_rows: int | None) -> DataFrame:
-    """Broadcast the spread quotes when their proven size allows it.
-
-    ``quote_rows`` is the measured row count of the quote table; each quote serves at
-    most ``MAX_AGE_DAYS + 1`` days, which bounds the spread table.  Without a count,
-    Spark decides from its own size estimate and adaptive execution.
-    """
-    if quote_rows is not None and quote_rows * (MAX_AGE_DAYS + 1) <= BROADCAST_QUOTE_ROWS:
-        return F.broadcast(spread)
-    return spread
-
-
 def fx_resolve_fallback(rate_rows: DataFrame, quotes: DataFrame,
-                        country_currency: DataFrame, max_age_days: int = MAX_AGE_DAYS,
-                        quote_rows: int | None = None) -> DataFrame:
+                        country_currency: DataFrame, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
     """Resolve each coded rate row by four readings of its codes.
 
     With f, t the stored codes and cur() the country-to-currency repair, the tiers are
@@ -151,11 +142,11 @@ def fx_resolve_fallback(rate_rows: DataFrame, quotes: DataFrame,
     stored codes renamed ``stored_from_code`` and ``stored_to_code``.
 
     Each tier is one left equi-join to the spread quotes (unique per day and pair, so no
-    row is multiplied); with the quotes broadcast the whole resolution is shuffle-free.
+    row is multiplied).  Spark broadcasts the quotes while they are below its size threshold.
     """
     rows = country_to_currency(rate_rows, "from_code", country_currency, "_cf")
     rows = country_to_currency(rows, "to_code", country_currency, "_ct")
-    spread = _maybe_broadcast(spread_quotes(quotes, max_age_days), quote_rows)
+    spread = spread_quotes(quotes, max_age_days)
     readings = [("from_code", "to_code"), ("_cf", "to_code"), ("from_code", "_ct"),
                 ("_cf", "_ct")]
     out = rows
@@ -186,10 +177,10 @@ def fx_resolve_fallback(rate_rows: DataFrame, quotes: DataFrame,
 
 
 def resolved_rates(exchange_rates: DataFrame, currencies: DataFrame, quotes: DataFrame,
-                   country_currency: DataFrame, quote_rows: int | None = None) -> DataFrame:
+                   country_currency: DataFrame) -> DataFrame:
     """Rate rows with the outcome of the four-tier resolution."""
     return fx_resolve_fallback(rate_rows_with_codes(exchange_rates, currencies), quotes,
-                               country_currency, quote_rows=quote_rows)
+                               country_currency)
 
 
 def exchange_rate_rows(resolved: DataFrame) -> DataFrame:
@@ -212,7 +203,7 @@ def exchange_rate_rows(resolved: DataFrame) -> DataFrame:
     ).withColumn("fits", F.abs("_rate") < RATE_LIMIT).select(
         "rate_id", "rate_date", "from_name", "from_code", "to_name", "to_code",
         F.when(F.col("fits"), F.col("_rate").cast(RATE_TYPE)).alias("rate"),
-        F.col("_rate").alias("unrounded_rate"), "tier", "fits")
+        F.col("_rate").alias("rounded_rate"), "tier", "fits")
 
 
 def fx_resolution_summary(resolved: DataFrame) -> DataFrame:

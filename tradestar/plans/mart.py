@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +26,12 @@ from ..operators.cleaning import fact_candidates
 from ..operators.keys import small_surrogate_key, surrogate_key
 from ..sources import storage
 from ..sources.specs import AMOUNT_TYPE, MART_SCHEMAS, MART_TABLES
-from ..sources.tables import balanced, load_sources, read_source, source_paths
+from ..sources.tables import load_sources, source_paths
 
-FACT_PARTITION = "trade_type"
+#: Folders of the stored fact.  Type names can be empty or differ by case, ids cannot.
+FACT_PARTITION = "type_id"
+#: Raise it when the same sources give another mart.
+FORMAT_VERSION = 1
 
 
 @dataclass
@@ -50,8 +52,7 @@ class Mart:
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_product(products: DataFrame, categories: DataFrame, staging: str | None = None,
-                row_bound: int | None = None):
+def dim_product(products: DataFrame, categories: DataFrame, staging: str | None = None):
     """Products with a known category; name, tariff code and category upper-cased."""
     cats = categories.select(F.col("id").alias("category_id"),
                              F.col("name").alias("category"))
@@ -59,7 +60,7 @@ def dim_product(products: DataFrame, categories: DataFrame, staging: str | None
         F.col("id").alias("product_id"), F.col("name").alias("product"),
         "tariff_code", "category")
     rows = uppercase_columns(rows, ["product", "tariff_code", "category"])
-    keyed = surrogate_key(rows, "product_id", "product_sk", staging, row_bound=row_bound)
+    keyed = surrogate_key(rows, "product_id", "product_sk", staging)
     return keyed.select(*MART_SCHEMAS["dim_product"].fieldNames())
 
 
@@ -81,41 +82,34 @@ def dim_country(countries: DataFrame, blocs: DataFrame) -> DataFrame:
         *MART_SCHEMAS["dim_country"].fieldNames())
 
 
-def exchange_rate_candidates(sources: dict[str, DataFrame], quotes: DataFrame,
-                             quote_rows: int | None = None) -> DataFrame:
-    """Rate rows with resolved rate and codes, ``tier`` and ``fits`` (see fx).
-
-    ``quote_rows``, the measured size of the stored quote table, lets the lookups
-    broadcast the quotes when they are proven small.
-    """
+def exchange_rate_candidates(sources: dict[str, DataFrame], quotes: DataFrame) -> DataFrame:
+    """Rate rows with resolved rate and codes, ``tier`` and ``fits`` (see fx)."""
     resolved = fx.resolved_rates(sources["exchange_rates"], sources["currencies"], quotes,
-                                 sources["country_currency"], quote_rows)
+                                 sources["country_currency"])
     return fx.exchange_rate_rows(resolved)
 
 
-def dim_exchange_rate(candidates: DataFrame, staging: str | None = None,
-                      row_bound: int | None = None) -> DataFrame:
+def dim_exchange_rate(candidates: DataFrame, staging: str | None = None) -> DataFrame:
     """Rate rows whose final rate fits the declared type, numbered by rate id."""
     rows = candidates.filter("fits").select(
         "rate_id", "rate_date", "from_name", "from_code", "to_name", "to_code", "rate")
-    keyed = surrogate_key(rows, "rate_id", "rate_sk", staging, row_bound=row_bound)
+    keyed = surrogate_key(rows, "rate_id", "rate_sk", staging)
     return keyed.select(*MART_SCHEMAS["dim_exchange_rate"].fieldNames())
 
 
-def dim_date(rate_dim: DataFrame, staging: str | None = None,
-             row_bound: int | None = None) -> DataFrame:
+def dim_date(rate_dim: DataFrame, staging: str | None = None) -> DataFrame:
     """Distinct dates of the rate dimension with their parts, numbered in date order."""
     dates = rate_dim.select(F.col("rate_date").alias("full_date")).distinct()
-    keyed = surrogate_key(dates, "full_date", "date_sk", staging, row_bound=row_bound)
+    keyed = surrogate_key(dates, "full_date", "date_sk", staging)
     return keyed.select(
         "date_sk", "full_date", F.year("full_date").alias("year"),
         F.month("full_date").alias("month"), F.dayofmonth("full_date").alias("day"))
 
 
 def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
-               staging: str | None = None, row_bound: int | None = None,
+               staging: str | None = None,
                clean: DataFrame | None = None) -> DataFrame:
-    """One row per clean trade found in every dimension, numbered by trade id.
+    """One row per clean trade found in every dimension, numbered by trade id, and its type id.
 
     Candidates are numbered before the lookups.  The lookups are left joins on the
     candidates before numbering, so numbering sorts each trade once; rows missing a
@@ -138,11 +132,11 @@ def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
     row = looked.select(
         F.col("id").alias("trade_id"), "transport_sk", "origin_sk", "destination_sk",
         "product_sk", "date_sk", "rate_sk", F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
-        "quantity", "trade_type")
-    keyed = surrogate_key(row, "trade_id", "trade_sk", staging, row_bound=row_bound)
+        "quantity", "trade_type", FACT_PARTITION)
+    keyed = surrogate_key(row, "trade_id", "trade_sk", staging)
     keys = ["transport_sk", "origin_sk", "destination_sk", "product_sk", "date_sk", "rate_sk"]
     kept = keyed.filter(all_true([F.col(k).isNotNull() for k in keys]))
-    return kept.select(*MART_SCHEMAS["fact_trade"].fieldNames())
+    return kept.select(*MART_SCHEMAS["fact_trade"].fieldNames(), FACT_PARTITION)
 
 
 # ---------------------------------------------------------------- build and publish
@@ -152,12 +146,7 @@ def mart_base(spark: SparkSession, source_dir: str) -> str:
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    import hashlib
-    import json
-
-    files = storage.file_fingerprint(spark, source_paths(source_dir))
-    payload = json.dumps([storage.code_fingerprint(), files])
-    return hashlib.sha1(payload.encode()).hexdigest()
+    return storage.inputs_digest(spark, source_paths(source_dir), FORMAT_VERSION)
 
 
 # Static tables the dimensions are built from (everything but the trades).
@@ -166,18 +155,13 @@ DIMENSION_SOURCES = ["products", "categories", "transports", "countries", "blocs
 
 
 def inputs_fingerprint(spark: SparkSession, source_dir: str, tables) -> str:
-    """Digest of some input tables' files and of the package code."""
-    import hashlib
-    import json
-
-    files = storage.file_fingerprint(spark, source_paths(source_dir, list(tables)))
-    payload = json.dumps([storage.code_fingerprint(), files])
-    return hashlib.sha1(payload.encode()).hexdigest()[:12]
+    """Digest of the state of some input tables."""
+    return storage.inputs_digest(spark, source_paths(source_dir, list(tables)), FORMAT_VERSION)
 
 
 def published_dimensions(spark: SparkSession, source_dir: str):
     """The dimensions of the newest published mart, if built from the same static
-    tables and code as ``source_dir`` holds now; otherwise None."""
+    tables as ``source_dir`` holds now; otherwise None."""
     found = storage.latest_version(spark, mart_base(spark, source_dir))
     if found and found[1].get("static") == inputs_fingerprint(spark, source_dir,
                                                               DIMENSION_SOURCES):
@@ -203,24 +187,16 @@ def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
     version = storage.new_version(base)
     work = version + "/_work"
     src = load_sources(spark, source_dir)
-    # Validation and cleaning both read every trade: read them once, spread over the
-    # cluster's cores when the input arrives in fewer splits, and keep them for the build.
-    src["trades"] = balanced(src["trades"]).persist(StorageLevel.MEMORY_AND_DISK)
-
     storage.write_table(validate_sources(src), version + "/_reports/validation")
 
     tables = build_dimensions(spark, src, version)
     from .staging import clean_trades
 
-    trade_rows = read_source(spark, source_dir, "trades").count()
-
-    fact = fact_trade(src, tables, work + "/sk_trade", trade_rows,
-                      clean_trades(spark, source_dir, src["trades"]))
+    fact = fact_trade(src, tables, work + "/sk_trade", clean_trades(spark, source_dir))
     tables["fact_trade"] = _store(spark, fact,
                                   version + "/fact_trade", MART_SCHEMAS["fact_trade"],
                                   [FACT_PARTITION])
     counts = {name: tables[name].count() for name in MART_TABLES}
-    src["trades"].unpersist()
     static = inputs_fingerprint(spark, source_dir, DIMENSION_SOURCES)
     storage.commit_version(spark, version, fingerprint,
                            {"source_dir": source_dir, "row_counts": counts, "static": static})
@@ -239,24 +215,20 @@ def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], version: st
     schemas = MART_SCHEMAS
     tables: dict[str, DataFrame] = {}
     tables["dim_product"] = _store(
-        spark, dim_product(src["products"], src["categories"], work + "/sk_product",
-                           src["products"].count()),
+        spark, dim_product(src["products"], src["categories"], work + "/sk_product"),
         version + "/dim_product", schemas["dim_product"])
     tables["dim_transport"] = _store(spark, dim_transport(src["transports"]),
                                      version + "/dim_transport", schemas["dim_transport"])
     tables["dim_country"] = _store(spark, dim_country(src["countries"], src["blocs"]),
                                    version + "/dim_country", schemas["dim_country"])
-    rate_rows = _store(spark, exchange_rate_candidates(src, quotes, quotes.count()),
+    rate_rows = _store(spark, exchange_rate_candidates(src, quotes),
                        work + "/rate_rows", None)
-    # Row counts of the stored inputs come from Parquet footers; they bound the outputs.
-    rate_bound = src["exchange_rates"].count()
     storage.write_table(rate_rows.filter(F.col("tier").isNull()), reports + "/unresolved_rates")
     storage.write_table(rate_rows.filter(~F.col("fits")), reports + "/rates_not_fitting")
     tables["dim_exchange_rate"] = _store(
-        spark, dim_exchange_rate(rate_rows, work + "/sk_rate", rate_bound),
+        spark, dim_exchange_rate(rate_rows, work + "/sk_rate"),
         version + "/dim_exchange_rate", schemas["dim_exchange_rate"])
-    tables["dim_date"] = _store(spark, dim_date(tables["dim_exchange_rate"], work + "/sk_date",
-                                                rate_bound),
+    tables["dim_date"] = _store(spark, dim_date(tables["dim_exchange_rate"], work + "/sk_date"),
                                 version + "/dim_date", schemas["dim_date"])
     return tables
 
@@ -270,7 +242,7 @@ def open_dimensions(spark: SparkSession, version: str) -> dict[str, DataFrame]:
 
 def open_mart(spark: SparkSession, version: str) -> Mart:
     tables = {n: storage.read_table(spark, f"{version}/{n}", MART_SCHEMAS[n])
-              for n in MART_TABLES}
+              .select(*MART_SCHEMAS[n].fieldNames()) for n in MART_TABLES}
     return Mart(path=version, **tables)
 
 
@@ -278,7 +250,7 @@ _SESSION_MARTS: dict[tuple[str, str], str] = {}
 
 
 def current_mart(spark: SparkSession, source_dir: str, rebuild_if_stale: bool = True) -> Mart:
-    """The published mart of this source folder and code, built when there is none."""
+    """The published mart of this source folder, built when there is none."""
     base = mart_base(spark, source_dir)
     fingerprint = source_fingerprint(spark, source_dir)
     cached = _SESSION_MARTS.get((base, fingerprint))
@@ -315,7 +287,7 @@ def rebuild_mart_after_stop(spark: SparkSession, source_dir: str,
     """Make sure one complete mart of the current input is published; return its counts.
 
     Output of an earlier stopped run is never committed, so it is ignored; a complete
-    mart of the same input and code is reused, making a second run change nothing.
+    mart of the same input is reused, making a second run change nothing.
     """
     base = base or mart_base(spark, source_dir)
     fingerprint = source_fingerprint(spark, source_dir)

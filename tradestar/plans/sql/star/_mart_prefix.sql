@@ -3,17 +3,18 @@
 -- dim_exchange_rate, dim_date, fact_trade).
 quote_values AS (
     SELECT quote_date, from_code, fetched_at, e.key AS to_code,
-           TRY_CAST(e.value AS DECIMAL(18, 8)) AS rate
+           TRY_CAST(CAST(e.value AS VARCHAR) AS DECIMAL(18, 8)) AS rate
     FROM (SELECT quote_date, from_code, fetched_at,
                  unnest(map_entries(json_transform(json_extract(body, '$.rates'),
-                                                   '"MAP(VARCHAR, VARCHAR)"'))) AS e
+                                                   '"MAP(VARCHAR, JSON)"'))) AS e
           FROM fx_responses
           WHERE json_valid(body) AND json_type(json_extract(body, '$.rates')) = 'OBJECT')
+    WHERE json_type(e.value) IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND CAST(e.value AS DOUBLE) <> 0
 ),
 quotes AS (
     SELECT quote_date, from_code, to_code, rate
     FROM quote_values
-    WHERE rate IS NOT NULL AND rate <> 0
+    WHERE rate IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY quote_date, from_code, to_code
                                ORDER BY fetched_at DESC, rate DESC) = 1
 ),

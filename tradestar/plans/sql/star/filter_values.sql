@@ -1,5 +1,7 @@
 SELECT DISTINCT 'country' AS field, c.country AS value,
-       list_aggr([upper(substr(w, 1, 1)) || lower(substr(w, 2))
+       list_aggr([regexp_extract(w, '^\PL*')
+                  || upper(substr(w, length(regexp_extract(w, '^\PL*')) + 1, 1))
+                  || lower(substr(w, length(regexp_extract(w, '^\PL*')) + 2))
                   FOR w IN string_split(c.country, ' ')], 'string_agg', ' ') AS label
 FROM fact_trade f JOIN dim_country c ON c.country_sk = f.origin_sk
 WHERE c.country IS NOT NULL

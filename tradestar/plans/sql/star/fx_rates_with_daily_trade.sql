@@ -1,7 +1,6 @@
-SELECT DISTINCT r.from_code, r.to_code, r.rate,
-       (SELECT CAST(sum(f2.amount) AS DECIMAL(25, 2)) FROM fact_trade f2
-        WHERE f2.date_sk = f.date_sk AND f2.trade_type = f.trade_type) AS total_amount,
-       t.year, t.month, t.day, f.trade_type
-FROM fact_trade f
-JOIN dim_exchange_rate r ON r.rate_sk = f.rate_sk
-JOIN dim_date t ON t.date_sk = f.date_sk
+SELECT from_code, to_code, rate, total_amount, year, month, day, trade_type
+FROM (SELECT date_sk, trade_type, CAST(sum(amount) AS DECIMAL(25, 2)) AS total_amount
+      FROM fact_trade GROUP BY date_sk, trade_type) AS daily
+JOIN (SELECT DISTINCT date_sk, trade_type, from_code, to_code, rate
+      FROM fact_trade JOIN dim_exchange_rate USING (rate_sk)) AS traded USING (date_sk, trade_type)
+JOIN dim_date USING (date_sk)

@@ -3,16 +3,13 @@
 Removing re-ingested repeats and conflicting ids needs a shuffle of every trade by id.
 Rather than repeat it in every query, the cleaned trades are stored as a versioned set
 (published whole, like the mart) under the input's folder, and rebuilt only when the
-trades file or this package's code changes.  The table is partitioned by ``type_id``:
+trades or the format of the stored set change.  The table is partitioned by ``type_id``:
 queries that keep one trade type by joining to the type table get its partitions pruned
 at run time (dynamic partition pruning).
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import dedupe_trades
@@ -20,20 +17,18 @@ from ..sources import storage
 from ..sources.specs import SOURCE_SPECS, TRADE_COLUMNS
 from ..sources.tables import read_source, source_path
 
+#: Raise it when the cleaning gives another result.
+FORMAT_VERSION = 1
+
 _SESSION: dict[tuple[str, str], str] = {}
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    files = storage.file_fingerprint(spark, [source_path(source_dir, "trades")])
-    return hashlib.sha1(json.dumps([storage.code_fingerprint(), files]).encode()).hexdigest()
-
+    return storage.inputs_digest(spark, [source_path(source_dir, "trades")], FORMAT_VERSION)
 
-def clean_trades(spark: SparkSession, source_dir: str,
-                 trades: DataFrame | None = None) -> DataFrame:
-    """The trades of ``source_dir`` without repeats and conflicting ids (stored).
 
-    ``trades`` may pass the raw trades already read (and balanced) by the caller.
-    """
+def clean_trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trades of ``source_dir`` without repeats and conflicting ids (stored)."""
     base = f"{storage.dataset_root(spark, source_dir)}/clean_trades"
     fingerprint = _fingerprint(spark, source_dir)
     path = _SESSION.get((base, fingerprint))
@@ -41,8 +36,7 @@ def clean_trades(spark: SparkSession, source_dir: str,
         found = storage.latest_version(spark, base, fingerprint)
         if found is None:
             version = storage.new_version(base)
-            raw = trades if trades is not None else read_source(spark, source_dir, "trades")
-            storage.write_table(dedupe_trades(raw),
+            storage.write_table(dedupe_trades(read_source(spark, source_dir, "trades")),
                                 version + "/trades", ["type_id"])
             storage.commit_version(spark, version, fingerprint, {"source_dir": source_dir})
             path = version

@@ -34,13 +34,6 @@ def storage_root(spark: SparkSession) -> str:
     raise RuntimeError("no storage folder: set spark.tradestar.storage.dir or spark.checkpoint.dir")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the context a checkpoint folder when the session names none."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(storage_root(spark) + "/checkpoints")
-
-
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
     """The folder holding everything derived from one source folder."""
     norm = source_dir.rstrip("/")
@@ -55,9 +48,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -67,34 +60,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str]) -> list[list]:
-    """Name, size and modification time of every file under the given paths."""
-    out = []
+def inputs_digest(spark: SparkSession, paths: list[str], format_version: int) -> str:
+    """Digest of some input tables' state and of the format of what is made from them.
+
+    A table's state is its size, number of files and modification time: one summary call
+    per table, however many files it has.  A replaced file is noticed by its size or by the
+    time of the table's own folder.  Raise a stored set's format version when its code
+    gives another result.
+    """
+    state: list = [format_version]
     for path in paths:
         fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            out.append([path, -1, -1])
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            out.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
-    return sorted(out)
-
-
-def code_fingerprint() -> str:
-    """Digest of this package's source, so stored results follow code changes."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1()
-    for dirpath, dirnames, filenames in os.walk(root):
-        dirnames.sort()
-        for name in sorted(filenames):
-            if name.endswith(".py"):
-                full = os.path.join(dirpath, name)
-                h.update(os.path.relpath(full, root).encode())
-                with open(full, "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:16]
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            state.append([path, summary.getLength(), summary.getFileCount(),
+                          fs.getFileStatus(p).getModificationTime()])
+    return hashlib.sha1(json.dumps(state).encode()).hexdigest()[:16]
 
 
 def new_version(base: str) -> str:

@@ -25,16 +25,3 @@ def load_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str,
 
 def source_paths(source_dir: str, names=None) -> list[str]:
     return [source_path(source_dir, n) for n in (SOURCE_SPECS if names is None else names)]
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
-
-    A coarse input (a large file written as one Parquet row group is read by one task)
-    is repartitioned round-robin once; an input already split finer is returned as is,
-    so large inputs never pay an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

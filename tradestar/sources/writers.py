@@ -6,34 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import any_true
-from pyspark.sql import types as T
 
 
 class BatchDoesNotFit(Exception):
     """A batch holds a value that the stored column type cannot hold."""
 
 
-def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast ``df`` to ``schema`` by column name; a value that does not fit becomes NULL."""
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
-
-
 def append_rows(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Append ``batch`` to the stored table at ``path``, keeping its rows untouched.
 
     Columns are matched by name and cast to the stored types.  A batch holding a value
-    that does not fit its stored type raises ``BatchDoesNotFit`` before anything is
-    written; the write itself commits all of its files or none.
+    that the stored type would change or lose (2.9 as an integer, 1.239 with two decimals)
+    raises ``BatchDoesNotFit`` before anything is written.
     """
     stored = spark.read.parquet(path).schema
     missing = [f.name for f in stored if f.name not in batch.columns]
     if missing:
         raise BatchDoesNotFit(f"batch lacks columns {missing}")
-    typed = conform_to(batch, stored)
-    bad = batch.select(*[F.col(f.name) for f in stored]).withColumns(
-        {"_typed_" + f.name: F.col(f.name).try_cast(f.dataType) for f in stored})
-    lost = any_true([F.col(f.name).isNotNull() & F.col("_typed_" + f.name).isNull()
-                        for f in stored])
-    if bad.filter(lost).limit(1).count() > 0:
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in stored}
+    changed = any_true([~typed[f.name].try_cast(batch.schema[f.name].dataType).eqNullSafe(F.col(f.name))
+                        for f in stored if f.dataType != batch.schema[f.name].dataType] + [F.lit(False)])
+    if not batch.filter(changed).isEmpty():
         raise BatchDoesNotFit(f"batch has values that do not fit the table at {path}")
-    typed.write.mode("append").parquet(path)
+    batch.select(*[value.alias(name) for name, value in typed.items()]).write.mode("append").parquet(path)
