@@ -122,3 +122,16 @@ def test_quote_stream_equals_batch(spark, tmp_path):
                            file_glob="fx_responses-*.parquet", root=str(tmp_path / "fx"))
     expected = jobs.fx_quotes_from_json(spark, src)
     assert _rows(got) == _rows(expected)
+
+
+def test_quote_stream_reads_a_table_of_part_files_and_notices_a_replaced_one(spark, tmp_path):
+    rows = pq.read_table(os.path.join(data_dir("sf0.001"), "fx_responses.parquet"))
+    table = tmp_path / "source" / "fx_responses.parquet"
+    table.mkdir(parents=True)
+    source = str(tmp_path / "source")
+    pq.write_table(rows.slice(0, 500), table / "part-0.parquet")
+    pq.write_table(rows.slice(500, 500), table / "part-1.parquet")
+    assert _rows(stream_fx_quotes(spark, source)) == _rows(jobs.fx_quotes_from_json(spark, source))
+    pq.write_table(rows.slice(1000, 700), table / "part-1.parquet")
+    (table / ".part-1.parquet.crc").unlink(missing_ok=True)
+    assert _rows(stream_fx_quotes(spark, source)) == _rows(jobs.fx_quotes_from_json(spark, source))
