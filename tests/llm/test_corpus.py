@@ -106,12 +106,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert tuple(every.agg(F.countDistinct("x"), F.min("x"), F.max("x")).first()) == (73049, 0, 73048)
 
 
+def fault(text):
+    """The kind of fault that a text labelled as bad has."""
+    words, blanks = text.split(), max(sum(map(text.count, " \n\t")), 1)
+    if len(words) > 9 and len(set(zip(words, words[1:], words[2:]))) < len(words) / 2:
+        return "shouting" if "!!" in text else "repeated words"
+    marks = {"symbols": sum(map(text.count, "#*$%&<>")), "separators": text.count("|"), "shouting": text.count("!")}
+    kind = max(marks, key=marks.get)
+    return kind if marks[kind] > 0.1 * blanks else "other"
+
+
 def test_classifier_finds_labelled_faults(spark):
     """The labels aren't used in training, so all of them are held out."""
-    scored = jobs.weak_quality(spark, data_dir("sf0.01")).join(spark.read.parquet(data_dir("sf0.01") + "/labels.parquet"), "doc_id")
-    right = scored.groupBy("quality").agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int")).alias("share"))
-    shares = {r["quality"]: r["share"] for r in right.collect()}
-    assert shares[1] > 0.98 and shares[0] > 0.6
+    labelled = spark.read.parquet(data_dir("sf0.01") + "/labels.parquet").join(spark.read.parquet(data_dir("sf0.01") + "/documents.parquet"), "doc_id")
+    rows = labelled.join(jobs.weak_quality(spark, data_dir("sf0.01")), "doc_id").select("text", "quality", "kept").collect()
+    right = {}
+    for r in rows:
+        right.setdefault("good" if r["quality"] == 1 else fault(r["text"]), []).append(r["kept"] == (r["quality"] == 1))
+    shares = {kind: sum(found) / len(found) for kind, found in right.items()}
+    assert shares["good"] > 0.98 and all(shares[kind] > 0.9 for kind in ("symbols", "shouting", "separators", "repeated words")), shares
+    assert sum(r["quality"] == 0 and not r["kept"] for r in rows) > 0.9 * sum(r["quality"] == 0 for r in rows)
     assert weak_labels.score(documents(spark, ["a"]).limit(0).drop("quality")).count() == 0
 
 

@@ -1,10 +1,11 @@
 """Quality classifier trained without hand-made labels.
 
 Simple heuristics vote on every document: good, bad, or no opinion.  Expectation-maximisation
-over the counts of all vote patterns estimates how often each heuristic is right, and so how
-likely a document with a given pattern is good.  These posteriors label the training rows of
-a logistic regression over hashed words and word endings, which then scores every document
-on its whole text, those included on which the heuristics have no opinion.
+over the counts of all vote patterns estimates how the heuristics vote on good documents and on
+each kind of fault, and so how likely a document with a given pattern is good.  These posteriors
+label the training rows of a logistic regression over hashed words, word endings and repetitions,
+which then scores every document on its whole text, those included on which the heuristics have
+no opinion.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestar.llm.ngrams import total_weight, weight_array
+from tradestar.llm.ngrams import joined_hashes, total_weight, weight_array, word_hashes
 from tradestar.llm.shared import bind, fixed_sample, stored, words
 
 BUCKETS = 1 << 14
@@ -23,10 +24,11 @@ TRAINING_ROWS = 4_000
 TRAINING_FEATURES = 500
 LEAST_PROBABILITY = 0.5
 _WEIGHTS = "weights of the scorer"
-_VOTES = ("symbols", "shouting", "separators", "repeated_lines")
-#: What is believed of every heuristic before any document is seen: the shares of its votes
-#: (bad, none, good) on bad and on good documents.  It counts as much as the corpus does.
-PRIOR_RATES = ((0.25, 0.05, 0.7), (0.0005, 0.05, 0.9495))
+_VOTES = ("symbols", "shouting", "separators", "repeated_lines", "repeated_words")
+#: What is believed of a heuristic before any document is seen: the shares of its votes (bad,
+#: none, good) on good documents, on those with its own kind of fault, and on those with
+#: another kind.  It counts as much as the corpus does.
+_ON_GOOD, _ON_OWN_FAULT, _ON_OTHER_FAULT = (0.0005, 0.05, 0.9495), (0.9, 0.05, 0.05), (0.02, 0.05, 0.93)
 
 
 def _vote(measure: Column, good: float, bad: float) -> Column:
@@ -34,16 +36,21 @@ def _vote(measure: Column, good: float, bad: float) -> Column:
     return F.when(measure <= good, 1).when(measure >= bad, -1).otherwise(0)
 
 
+def _runs(found: Column) -> Column:
+    """Hashes of all runs of three words; single words and pairs also recur in any good text that is long."""
+    return joined_hashes(joined_hashes(word_hashes(found), 1), 1)
+
+
 def votes(text: Column) -> Column:
     """The heuristics' votes on a text as an array, in the order of ``_VOTES``."""
     count = lambda t, characters: F.regexp_count(t, F.lit(characters))
+    repeated = lambda parts: bind(parts, lambda own: 1 - F.size(F.array_distinct(own)) / F.greatest(F.size(own), F.lit(1)))
 
     def of(t: Column) -> Column:
         blanks = F.greatest(count(t, "[ \n\t]"), F.lit(1))
         lines = F.filter(F.split(t, "\n"), lambda line: F.length(line) > 0)
-        repeated = bind(lines, lambda own: 1 - F.size(F.array_distinct(own)) / F.greatest(F.size(own), F.lit(1)))
         return bind(blanks, lambda n: F.array(_vote(count(t, "[#*$%&<>]") / n, 0.05, 0.3), _vote(count(t, "!") / n, 0.05, 0.3),
-                                              _vote(count(t, "[|]") / n, 0.02, 0.1), _vote(repeated, 0.05, 0.5)))
+                                              _vote(count(t, "[|]") / n, 0.02, 0.1), _vote(repeated(lines), 0.05, 0.5), _vote(repeated(_runs(words(t))), 0.2, 0.5)))
 
     return bind(F.coalesce(text, F.lit("")), of)
 
@@ -51,26 +58,36 @@ def votes(text: Column) -> Column:
 def pattern_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability that a document of each vote pattern is good.
 
-    Expectation-maximisation for labellers that err independently of each other, with one
-    set of vote rates for good and one for bad documents each.  Most heuristics know one kind
-    of fault, so one bad vote outweighs several good ones at the start.
+    Expectation-maximisation over one class of good documents and one for each heuristic's kind
+    of fault, with vote rates of their own.  With a single class for all bad documents, the
+    good votes of the heuristics that know other faults would outweigh the one bad vote.
     """
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
+    kinds = patterns.shape[1]
     seen = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
+    prior = np.tile(np.array(_ON_OTHER_FAULT), (kinds + 1, kinds, 1))
+    prior[0], prior[np.arange(1, kinds + 1), np.arange(kinds)] = _ON_GOOD, _ON_OWN_FAULT
+    rates, shares = prior, np.r_[0.9, np.full(kinds, 0.1 / kinds)]
     for _ in range(rounds):
-        scores = []
-        for share, prior in zip((good, 1 - good), reversed(PRIOR_RATES)):
-            weight = counts * share
-            rates = np.einsum("p,plv->lv", weight, seen) + counts.sum() * np.array(prior)
-            rates /= rates.sum(axis=1, keepdims=True)
-            scores.append(np.log(weight.sum() + 1) + np.einsum("plv,lv->p", seen, np.log(rates)))
-        good = 1 / (1 + np.exp(np.clip(scores[1] - scores[0], -50, 50)))
-    return good
+        scores = np.log(shares) + np.einsum("plv,clv->pc", seen, np.log(rates))
+        posterior = np.exp(scores - scores.max(axis=1, keepdims=True))
+        posterior /= posterior.sum(axis=1, keepdims=True)
+        weight = counts[:, None] * posterior
+        rates = np.einsum("pc,plv->clv", weight, seen) + counts.sum() * prior
+        rates /= rates.sum(axis=2, keepdims=True)
+        shares = (weight.sum(axis=0) + 1) / (counts.sum() + kinds + 1)
+    return posterior[:, 0]
 
 
 def features(text: Column) -> Column:
-    """Hashes of the words and of their last two characters."""
-    return bind(words(text), lambda found: F.concat(F.transform(found, lambda w: F.xxhash64(w)), F.transform(found, lambda w: F.xxhash64(F.right(w, F.lit(2)), F.lit(2)))))
+    """Hashes of the words and of their last two characters, and a mark for each run of words seen before.
+
+    Any words can be repeated, so without the marks only those of training texts would count.
+    """
+    def of(found: Column) -> Column:
+        marks = bind(_runs(found), lambda runs: F.array_repeat(F.xxhash64(F.lit("repeated"), F.lit(3)), F.size(runs) - F.size(F.array_distinct(runs))))
+        return F.concat(F.transform(found, lambda w: F.xxhash64(w)), F.transform(found, lambda w: F.xxhash64(F.right(w, F.lit(2)), F.lit(2))), marks)
+
+    return bind(words(text), of)
 
 
 def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, buckets: int, steps: int = 150, rate: float = 20.0, decay: float = 1e-5) -> np.ndarray:
@@ -101,7 +118,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucke
     Texts without words, NULL included, have probability 0 and aren't kept.
     """
     voted = stored(docs.select(docs[id_col].alias("id"), votes(docs[text_col]).alias("votes")), "votes")
-    counted = voted.groupBy("votes").count().collect()  # at most 3 ** 4 patterns
+    counted = voted.groupBy("votes").count().collect()  # at most 3 ** 5 patterns
     if not counted:
         empty = "struct<votes:array<int>,weak_label:double,probability:double,kept:boolean>"
         return docs.withColumn("quality", F.lit(None).cast(empty))
