@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -106,6 +108,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert tuple(every.agg(F.countDistinct("x"), F.min("x"), F.max("x")).first()) == (73049, 0, 73048)
 
 
+def test_every_format_gets_a_pseudonym_of_its_own_format(spark):
+    # Made-up personal data; the card number is a public test number.
+    values = ["+15551234567", "555 123 4567", "+33 1 23 45 67 89", "01 23 45 67 89", "+34 612 345 678", "612 345 678", "+49 (0)30 12345678", "030 12345678",
+              "0171/1234567", "31.12.1985", "12/31/1985", "31/12/1985", "05/06/1985", "3782 822463 10005", "123-45-6789"]
+    docs = documents(spark, [t for v in values for t in (f"a {v}, b", v)])
+    out = [r.text for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]
+    for value, whole, alone in zip(values, out[::2], out[1::2]):
+        assert whole == f"a {alone}, b" and alone != value
+        assert re.sub(r"\d", "0", alone) == re.sub(r"\d", "0", value)
+        kind = next(k for k, p in pseudonyms.PATTERNS.items() if re.fullmatch(p, value))
+        assert re.fullmatch(pseudonyms.PATTERNS[kind], alone)
+
+
+def test_dates_and_identity_numbers_are_permuted(spark):
+    days = [date(1900, 1, 1) + timedelta(i) for i in range(0, 73049, 97)]
+    values = [d.strftime("%d.%m.%Y") for d in days] + [f"{a}-{g:02}-6789" for a in (665, 667, 899) for g in range(1, 100)]
+    wrong = ["31.02.1985", "000-45-6789", "666-45-6789", "3782 822463 10006", "1 612 345 678"]  # made up to fail their checks
+    out = [r.text for r in pseudonyms.pseudonymised(documents(spark, values + wrong), "k").orderBy("doc_id").collect()]
+    assert out[len(values):] == wrong and len(set(out)) == len(out)
+    assert all(datetime.strptime(t, "%d.%m.%Y") for t in out[:len(days)])
+    assert all(re.fullmatch(pseudonyms.PATTERNS["identity"], t) for t in out[len(days):len(values)])
+
+
 def fault(text):
     """The kind of fault that a text labelled as bad has."""
     words, blanks = text.split(), max(sum(map(text.count, " \n\t")), 1)

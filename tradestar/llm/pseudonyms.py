@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, IPv4 addresses and dates are checked and then moved by a keyed
-Feistel permutation within their own format: a card number becomes another one with a right
-check digit, a date another date.  Permutations never map two values to one, so equal values
+Card, phone and US social security numbers, IPv4 addresses and dates are checked and
+then moved by a keyed Feistel permutation within their own format: a card number becomes another
+one with a right check digit, a date another date.  Permutations never map two values to one (but see ``_date`` for dates with slashes), so equal values
 stay linked across documents and different ones stay apart.  E-mail addresses and long
 hexadecimal secrets have no small range of values; a keyed digest stands in for them.
 
@@ -23,9 +23,20 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){3,4}(?![ .-]?\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?!\d)",
+    "day": "|".join(r"(?<!\d)(?<!\d[./-])(?:(?:0[1-9]|[12]\d|3[01])#(?:0[1-9]|1[0-2])|(?:0[1-9]|1[0-2])#(?:1[3-9]|2\d|3[01]))#(?:19|20)\d\d(?![./-]?\d)".replace("#", f"[{c}]") for c in "./-"),
+    "identity": r"(?<!\d)(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
+    "phone": "|".join((
+        r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",  # North America
+        r"\+33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?\d\d){4}(?!\d)|(?<![\d+])(?<!\d[ .,-])0[1-9](?:[ .-]\d\d){4}(?![ .-]?\d)",  # France
+        r"\+34[ .-]?[6-9](?:[ .-]?\d){8}(?!\d)|(?<![\d+])(?<!\d[ .,-])(?:[679]\d\d(?: \d{3}){2}|[6-9]\d\d(?: \d\d){3}|9\d \d{3} \d\d \d\d)(?![ .,]?\d)",  # Spain
+        r"(?<![\d+])(?<!\d[ .,-])0[1-9]\d{1,3}(?: ?/ ?|[ -])\d{5,8}(?![ -]?\d)",  # Germany
+        r"\+[1-9](?:[ .()/-]{0,3}\d){7,14}(?!\d)")),  # any country, with its code
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?!\d)",
 }
+#: The start of a phone number that stays: the country code, and in France, Spain and Germany
+#: also the 0 before the area and the first digit after it, which tells the kind of number.
+_PHONE_START = (r"^(?:\+(?:33|34|49)[ .-]?(?:\(0\) ?)?\d|\+(?:\d{1,3}(?=\D)|1|7|2[07]|3[0-69]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+                r"|(?!\d{3}[ .-]\d{3}[ .-]\d{4}$)(?:0\d|\d))")
 _ANY = "|".join(PATTERNS.values())
 #: Days from 1900-01-01 to 2099-12-31, as a product of two factors.
 _DAYS = (17, 4297)
@@ -96,7 +107,7 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    code = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)", 0)
+    code = F.regexp_extract(found, _PHONE_START, 0)
     rest = F.substring(found, F.length(code) + 1, F.length(found))
     return F.concat(code, bind(rest, lambda r: _in_place_of(r, _permuted_digits(_digits(r), key, "phone"))))
 
@@ -108,9 +119,36 @@ def _ip(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
+    """Another date, written in the same order and with the same separators.
+
+    With slashes the month is read first if it can be.  The pseudonym of a date that must be
+    read the other way, such as 31/12/1985, can therefore be that of another date as well.
+    """
+    year_first = found.rlike(r"^\d{4}")
+    month_first = found.rlike(r"^(?:(?:0\d|1[0-2])/|..[.-](?:1[3-9]|[23]\d))")
+    mark = F.substring(found, 3, 1)
+    read = F.when(year_first, F.lit("$0")).when(month_first, F.lit("$3-$1-$2")).otherwise(F.lit("$3-$2-$1"))
+    written = F.when(year_first, F.lit("$0")).when(month_first, F.concat(F.lit("$2"), mark, F.lit("$3"), mark, F.lit("$1"))).otherwise(
+        F.concat(F.lit("$3"), mark, F.lit("$2"), mark, F.lit("$1")))
+    plain = F.regexp_replace(found, F.lit(r"^(\d\d)[./-](\d\d)[./-](\d{4})$"), read).try_cast("date")
     first = F.lit("1900-01-01").cast("date")
-    day = F.date_add(first, permuted(F.datediff(found.try_cast("date"), first).cast("long"), *_DAYS, key, "date").cast("int"))
-    return F.coalesce(day.cast("string"), found)  # no such day: not a date
+    day = F.date_add(first, permuted(F.datediff(plain, first).cast("long"), *_DAYS, key, "date").cast("int"))
+    return F.coalesce(F.regexp_replace(day.cast("string"), F.lit(r"^(\d{4})-(\d\d)-(\d\d)$"), written), found)  # no such day: not a date
+
+
+def _identity(found: Column, key: str) -> Column:
+    """Another US social security number: no area 000, 666 or from 900, no group 00, no serial 0000."""
+    part = lambda at, size: F.substring(found, at, size).cast("long")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    place = (area * 99 + part(5, 2) - 1) * 9999 + part(8, 4) - 1
+
+    def written(p: Column) -> Column:
+        front = F.call_function("div", p, F.lit(9999))
+        number = F.call_function("div", front, F.lit(99)) + 1
+        parts = (number + (number >= 666).cast("int"), 3), (front % 99 + 1, 2), (p % 9999 + 1, 4)
+        return F.concat_ws("-", *(F.lpad(n.cast("string"), size, "0") for n, size in parts))
+
+    return bind(permuted(place, 898 * 99, 9999, key, "identity"), written)
 
 
 def _digest(value: Column, key: str, length: Column | int) -> Column:
@@ -132,7 +170,7 @@ def pseudonym(found: Column, key: str) -> Column:
     """What stands in for one value that a pattern has found."""
     is_ = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(F.contains(found, F.lit("@")), _email(found, key)).when(is_("secret"), _secret(found, key)).when(is_("ip"), _ip(found, key))
-            .when(is_("date"), _date(found, key)).when(is_("phone"), _phone(found, key)).otherwise(_card(found, key)))
+            .when(is_("date") | is_("day"), _date(found, key)).when(is_("identity"), _identity(found, key)).when(is_("phone"), _phone(found, key)).otherwise(_card(found, key)))
 
 
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -151,5 +189,5 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
         return F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(text)
 
     # Most texts have neither an @ nor a run of digits.
-    changed = F.when(text.rlike(r"@|\d[\d .()-]{5}|[0-9A-Fa-f]{32}"), bind(found, rebuilt)).otherwise(text)
+    changed = F.when(text.rlike(r"@|\d[\d .()/-]{5}|[0-9A-Fa-f]{32}"), bind(found, rebuilt)).otherwise(text)
     return docs.select(*(changed.alias(c) if c == text_col else docs[c] for c in docs.columns))
