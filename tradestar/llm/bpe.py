@@ -10,6 +10,7 @@ result is that of merging word by word.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import json
 import os
@@ -19,20 +20,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Unicode white space, as a character class.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: White space with the text up to the next white space: no token crosses its borders.
-CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: The split that the byte-level pre-tokenizer applies.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Chunks whose tokens a task remembers; beyond them it starts afresh.
-REMEMBERED = 400_000
+LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+#: Texts of Latin letters, ASCII and common punctuation, which the faster pattern below splits alike.
+LATIN_TEXT = re.compile(f"[\0-\x7f{LATIN}\u2010-\u2027\u20ac]*")
+LATIN_WORDS = re.compile(f" ?[{LATIN}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r {LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+#: Bytes that the words remembered by a task may take; beyond them only those of the last block stay.
+REMEMBERED_BYTES = 64_000_000
+#: Bytes that a remembered word takes beside its text and ids.
+WORD_BYTES = 180
 #: Characters that are indexed together, which bounds a task's memory.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 4_000_000
+#: Documents that are encoded, decoded and digested together.
+SLICE_ROWS = 1000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -62,7 +67,7 @@ class Codec:
         self.by_key = np.argsort(keys, kind="stable")
         self.keys = keys[self.by_key]
         self.byte_ids = np.array([vocab[c] for c in letters], dtype=np.int64)
-        self.known = dict(self.special)
+        self.known, self.size = dict(self.special), 0
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols."""
@@ -134,19 +139,21 @@ class Codec:
         run = np.repeat(first, np.diff(np.r_[first, len(at)]))
         return at[(np.arange(len(at)) - run) % 2 == 0]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember the token ids of chunks, the ids of each distinct word being made once."""
-        split = [tuple(WORDS.findall(c)) for c in chunks]
-        words = list(set().union(*split))
-        ids = dict(zip(words, self.merge([w.encode() for w in words])))
-        for chunk, found in zip(chunks, split):
-            self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[w] for w in found])
-
-    def _chunks(self, text: str) -> list[str]:
+    def _learn(self, used: set[str]) -> None:
+        """Remember the token ids of the words of a block, merging those not known yet."""
+        new = list(used.difference(self.known))
+        ids = self.merge([w.encode() for w in new])
+        self.size += sum(map(len, new)) + sum(map(len, ids)) + WORD_BYTES * len(new)
+        if self.size > REMEMBERED_BYTES:
+            self.known = self.special | {w: self.known[w] for w in used if w in self.known}
+            self.size = sum(len(w) + len(i) + WORD_BYTES for w, i in [*self.known.items(), *zip(new, ids)])
+        self.known.update(zip(new, ids))
+
+    def _words(self, text: str) -> list[str]:
+        split = LATIN_WORDS.findall if LATIN_TEXT.fullmatch(text) else WORDS.findall
         if not self.special_split or not any(s in text for s in self.special):
-            return CHUNKS.findall(text)
-        parts = self.special_split.split(text)
-        return [c for part in parts for c in ([part] if part in self.special else CHUNKS.findall(part))]
+            return split(text)
+        return [w for part in self.special_split.split(text) for w in ([part] if part in self.special else split(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian 32-bit integers."""
@@ -159,14 +166,8 @@ class Codec:
         return ids
 
     def _encode_block(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known = dict(self.special)
-        seen: dict[str, str] = {}
-        split = []
-        for text in texts:
-            found = self._chunks(text)
-            split.append(list(map(seen.setdefault, found, found)))
-        self._learn([c for c in seen if c not in self.known])
+        split = [self._words(text) for text in texts]
+        self._learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
     def decode(self, ids: bytes) -> str:
@@ -207,3 +208,25 @@ def decoded(ids: Column, spec: str) -> Column:
             yield pa.array([None if i is None else codec(spec).decode(i) for i in batch.to_pylist()], pa.string())
 
     return decode(ids)
+
+
+def round_trip_digests(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every text; NULL counts as empty.
+
+    Encoding, decoding and digests happen in one Python pass over small slices, so a task
+    never holds the ids of more than a few hundred documents, or of one long one.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(spec)
+        for batch in batches:
+            rows = []
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                for ids in own.encode([t or "" for t in batch.column("text").slice(at, SLICE_ROWS).to_pylist()]):
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest()))
+            counts, encoded, back = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(back, pa.string())],
+                                             ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(digest, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)
