@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import bpe, exact_dedup, mixing, pseudonyms, quality_rules, repeats, simhash, training_order, url_rules, weak_labels
+from tradestar.llm import bpe, exact_dedup, mixing, packing, pseudonyms, quality_rules, repeats, simhash, training_order, url_rules, weak_labels
 from tradestar.llm.shared import read_table
 
 
@@ -27,10 +27,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encoded(docs: DataFrame) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    spec = bpe.tokenizer_spec()
-    encoded = docs.select("doc_id", bpe.token_ids(docs.text, spec).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(bpe.decoded(F.col("ids"), spec).cast("binary"), 256).alias("decoded_sha256"))
+    return bpe.round_trip_digests(docs, bpe.tokenizer_spec())
 
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,3 +94,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page."""
     pages = read_table(spark, source_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).select("page_id", "judged.*")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 1,024 tokens, packed into as few as possible."""
+    packed = packing.pack(read_table(spark, source_dir, "documents"), bpe.tokenizer_spec())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm.bpe import codec
 from tradestar.llm.shared import shared_folder, stored
+from tradestar.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
@@ -53,6 +53,7 @@ def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 
 def _packed_sequences(spec: str, separator: int, kind: np.dtype, length: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(spec)
         tokens, ids, sizes = [], [], []
 
         def cut(last: bool) -> pa.RecordBatch:
@@ -74,8 +75,8 @@ def _packed_sequences(spec: str, separator: int, kind: np.dtype, length: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 2500):
                 part = batch.slice(at, 2500)
-                for doc, found in zip(part.column("id").to_pylist(), codec(spec).encode([t or "" for t in part.column("text").to_pylist()])):
-                    tokens.append(np.append(np.frombuffer(found, dtype="<u4").astype(kind), kind.type(separator)))
+                for doc, text in zip(part.column("id").to_pylist(), part.column("text")):
+                    tokens.append(np.append(encode(text.as_py()).astype(kind), kind.type(separator)))
                     ids.append(doc)
                     sizes.append(len(tokens[-1]))
                 yield cut(False)
@@ -113,6 +114,13 @@ def _written(folder: str, shard_sequences: int):
     return write
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI of the file system that Spark itself would write it to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def materialise(docs: DataFrame, spec: str, key: int, id_col: str = "doc_id", text_col: str = "text", sequence_tokens: int = SEQUENCE_TOKENS,
                 shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write all documents as shards; returns the manifest, one row per sequence.
@@ -143,8 +151,7 @@ def materialise(docs: DataFrame, spec: str, key: int, id_col: str = "doc_id", te
                                              ["slot", "shard", "tokens", "n_tokens", "doc_ids"])
 
     placed = rows.mapInArrow(number, "slot long, shard long, tokens binary, n_tokens long, doc_ids array<long>")
-    folder = f"{shared_folder(docs.sparkSession)}/shards-{uuid.uuid4().hex}"
-    folder = folder if ":/" in folder else f"file://{folder}"
+    folder = qualified(docs.sparkSession, f"{shared_folder(docs.sparkSession)}/shards-{uuid.uuid4().hex}")
     ordered = placed.repartition("shard").sortWithinPartitions("slot")
     return stored(ordered.mapInArrow(_written(folder, shard_sequences), "slot long, file string, byte_offset long, n_tokens long, doc_ids array<long>"), "shard-manifest")
 
