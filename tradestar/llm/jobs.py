@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import bpe, exact_dedup, mixing, packing, pseudonyms, quality_rules, repeats, simhash, training_order, url_rules, weak_labels
+from tradestar.llm import bpe, collocations, exact_dedup, mixing, packing, pseudonyms, quality_rules, repeats, simhash, training_order, url_rules, weak_labels
 from tradestar.llm.shared import read_table
 
 
@@ -100,3 +100,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 1,024 tokens, packed into as few as possible."""
     packed = packing.pack(read_table(spark, source_dir, "documents"), bpe.tokenizer_spec())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest collocations of two and three words in each language."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))
