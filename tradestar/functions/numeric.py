@@ -27,9 +27,12 @@ def percent_half_up(part: Column, whole: Column, scale: int = 0) -> Column:
     return F.when(w != 0, (hundredths / 100).cast("decimal(5,2)"))
 
 
-def fits_abs_limit(col: Column, limit: int) -> Column:
-    """True when |col| < limit; NULL stays NULL."""
-    return F.abs(col) < F.lit(limit)
+def rounded_quotient(part: Column, whole: Column) -> Column:
+    """``part / whole`` of whole numbers (whole > 0), rounded half up to a whole number, away from zero."""
+    p, w = part.cast("decimal(38,0)"), whole.cast("decimal(19,0)")
+    doubled = F.abs(p) * 2 + w
+    quotient = ((doubled - doubled % (w * 2)) / (w * 2)).cast("decimal(30,0)")
+    return F.when(p < 0, -quotient).otherwise(quotient)
 
 
 def all_true(conds) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from .operators import cleaning, fx, integrity
 from .operators.keys import dimension_key_lookup as _lookup
 from .operators.keys import surrogate_key as _surrogate_key
+from .plans import comparisons as _comparisons
+from .plans import lateness as _lateness
 from .plans import mart as _mart
 from .plans import staging as _staging
 from .plans import source as _source
@@ -155,6 +157,36 @@ def refresh_dashboard_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return _views.refresh_dashboard_views(spark, mart, base)
 
 
+def dashboard_charts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The points of every dashboard chart in drawing order, from the stored tab results."""
+    mart = _mart.current_mart(spark, source_dir)
+    base = f"{storage.dataset_root(spark, source_dir)}/dashboard"
+    found = storage.latest_version(spark, base, mart.path)
+    if found is None:  # nobody stored the results of this mart yet
+        _views.refresh_dashboard_views(spark, mart, base)
+        found = storage.latest_version(spark, base, mart.path)
+    return _views.dashboard_charts(spark, found[0], _out(spark, source_dir, "chart_points"))
+
+
+trade_cube = _on_star(_comparisons.trade_cube)
+trade_by_tariff_level = _on_star(_comparisons.trade_by_tariff_level)
+trade_balance = _on_star(_comparisons.trade_balance)
+comparative_advantage = _on_star(_comparisons.comparative_advantage)
+
+
+def trade_value_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade value in dollars per year, origin country and trade type, with the number of trades converted."""
+    mart = _mart.current_mart(spark, source_dir)
+    quotes = spark.read.parquet(mart.path + "/fx_quotes")  # stored with the mart
+    return _comparisons.trade_value_in_usd(mart, quotes, read_source(spark, source_dir, "country_currency"))
+
+
+def late_trade_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, the share of trades dated before trades with smaller ids, and how late they are."""
+    return _lateness.late_trade_share(_staging.clean_trades(spark, source_dir), read_source(spark, source_dir, "exchange_rates"),
+                                      _out(spark, source_dir, "dated_trades"))
+
+
 # ---------------------------------------------------------------- source queries
 
 def _on_sources(query, tables, *args):

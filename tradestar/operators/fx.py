@@ -47,8 +47,14 @@ def parsed_quotes(responses: DataFrame) -> DataFrame:
 
 def quote_order():
     """Latest fetch first, then the larger rate, packed into one exact decimal key (fetch
-    time in microseconds above, rate below) so the aggregate stays hash-based."""
-    return (F.unix_micros(F.to_timestamp("fetched_at")).cast("decimal(38,0)")
+    time in microseconds above, rate below) so the aggregate stays hash-based.
+
+    The fetch time has no time zone, so its parts are taken as they are: the session's zone,
+    with its clock changes, must not reorder responses."""
+    fetched = F.col("fetched_at")
+    seconds = F.unix_date(fetched.cast("date")) * 86_400 + F.hour(fetched) * 3600 + F.minute(fetched) * 60
+    micros = seconds.cast("decimal(38,0)") * 1_000_000 + (F.date_part(F.lit("SECOND"), fetched) * 1_000_000).cast("decimal(38,0)")
+    return (micros.cast("decimal(38,0)")
             * F.lit(10**18).cast("decimal(38,0)")
             + (F.col("rate") * F.lit(10**8)).cast("decimal(38,0)"))
 

@@ -15,6 +15,7 @@ dimension lookups, so trades lost to a missing dimension row leave gaps in trade
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ..operators import fx
 from ..operators.cleaning import fact_candidates
 from ..operators.keys import small_surrogate_key, surrogate_key
 from ..sources import storage
-from ..sources.specs import AMOUNT_TYPE, MART_SCHEMAS, MART_TABLES
+from ..sources.specs import AMOUNT_TYPE, FACT_DIMENSION_KEYS, MART_SCHEMAS, MART_TABLES
 from ..sources.tables import load_sources, source_paths
 
 #: Folders of the stored fact.  Type names can be empty or differ by case, ids cannot.
@@ -52,33 +53,45 @@ class Mart:
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_product(products: DataFrame, categories: DataFrame, staging: str | None = None):
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with a known category; name, tariff code and category upper-cased."""
     cats = categories.select(F.col("id").alias("category_id"),
                              F.col("name").alias("category"))
     rows = products.join(cats, "category_id", "inner").select(
         F.col("id").alias("product_id"), F.col("name").alias("product"),
         "tariff_code", "category")
-    rows = uppercase_columns(rows, ["product", "tariff_code", "category"])
-    keyed = surrogate_key(rows, "product_id", "product_sk", staging)
+    return uppercase_columns(rows, ["product", "tariff_code", "category"])
+
+
+def dim_product(products: DataFrame, categories: DataFrame, staging: str | None = None):
+    """The product rows, numbered by product id."""
+    keyed = surrogate_key(product_rows(products, categories), "product_id", "product_sk", staging)
     return keyed.select(*MART_SCHEMAS["dim_product"].fieldNames())
 
 
-def dim_transport(transports: DataFrame) -> DataFrame:
+def transport_rows(transports: DataFrame) -> DataFrame:
     """Every transport mode, used or not, with its name upper-cased."""
-    rows = transports.select(F.col("id").alias("transport_id"),
+    return transports.select(F.col("id").alias("transport_id"),
                              F.upper("name").alias("transport"))
-    return small_surrogate_key(rows, "transport_id", "transport_sk").select(
+
+
+def dim_transport(transports: DataFrame) -> DataFrame:
+    """The transport modes, numbered by id."""
+    return small_surrogate_key(transport_rows(transports), "transport_id", "transport_sk").select(
         *MART_SCHEMAS["dim_transport"].fieldNames())
 
 
-def dim_country(countries: DataFrame, blocs: DataFrame) -> DataFrame:
+def country_rows(countries: DataFrame, blocs: DataFrame) -> DataFrame:
     """Countries with a known bloc; name, ISO code and bloc upper-cased."""
     b = blocs.select(F.col("id").alias("bloc_id"), F.col("name").alias("bloc"))
     rows = countries.join(b, "bloc_id", "inner").select(
         F.col("id").alias("country_id"), F.col("name").alias("country"), "iso_code", "bloc")
-    rows = uppercase_columns(rows, ["country", "iso_code", "bloc"])
-    return small_surrogate_key(rows, "country_id", "country_sk").select(
+    return uppercase_columns(rows, ["country", "iso_code", "bloc"])
+
+
+def dim_country(countries: DataFrame, blocs: DataFrame) -> DataFrame:
+    """The countries, numbered by id."""
+    return small_surrogate_key(country_rows(countries, blocs), "country_id", "country_sk").select(
         *MART_SCHEMAS["dim_country"].fieldNames())
 
 
@@ -89,32 +102,34 @@ def exchange_rate_candidates(sources: dict[str, DataFrame], quotes: DataFrame) -
     return fx.exchange_rate_rows(resolved)
 
 
-def dim_exchange_rate(candidates: DataFrame, staging: str | None = None) -> DataFrame:
-    """Rate rows whose final rate fits the declared type, numbered by rate id."""
-    rows = candidates.filter("fits").select(
+def rate_rows(candidates: DataFrame) -> DataFrame:
+    """Rate rows whose final rate fits the declared type."""
+    return candidates.filter("fits").select(
         "rate_id", "rate_date", "from_name", "from_code", "to_name", "to_code", "rate")
-    keyed = surrogate_key(rows, "rate_id", "rate_sk", staging)
+
+
+def dim_exchange_rate(candidates: DataFrame, staging: str | None = None) -> DataFrame:
+    """The rate rows, numbered by rate id."""
+    keyed = surrogate_key(rate_rows(candidates), "rate_id", "rate_sk", staging)
     return keyed.select(*MART_SCHEMAS["dim_exchange_rate"].fieldNames())
 
 
+def date_rows(rate_dim: DataFrame) -> DataFrame:
+    """The distinct dates of the rate dimension with their parts."""
+    return rate_dim.select(F.col("rate_date").alias("full_date")).distinct().select(
+        "full_date", F.year("full_date").alias("year"),
+        F.month("full_date").alias("month"), F.dayofmonth("full_date").alias("day"))
+
+
 def dim_date(rate_dim: DataFrame, staging: str | None = None) -> DataFrame:
     """Distinct dates of the rate dimension with their parts, numbered in date order."""
-    dates = rate_dim.select(F.col("rate_date").alias("full_date")).distinct()
-    keyed = surrogate_key(dates, "full_date", "date_sk", staging)
-    return keyed.select(
-        "date_sk", "full_date", F.year("full_date").alias("year"),
-        F.month("full_date").alias("month"), F.dayofmonth("full_date").alias("day"))
+    keyed = surrogate_key(date_rows(rate_dim), "full_date", "date_sk", staging)
+    return keyed.select(*MART_SCHEMAS["dim_date"].fieldNames())
 
 
-def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
-               staging: str | None = None,
+def trade_rows(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
                clean: DataFrame | None = None) -> DataFrame:
-    """One row per clean trade found in every dimension, numbered by trade id, and its type id.
-
-    Candidates are numbered before the lookups.  The lookups are left joins on the
-    candidates before numbering, so numbering sorts each trade once; rows missing a
-    dimension are dropped afterwards.
-    """
+    """Clean trades with their dimension keys (NULL where a dimension lacks them) and type id."""
     cands = fact_candidates(sources["trades"], sources["trade_types"],
                             sources["exchange_rates"], clean)
     prod = dims["dim_product"].select("product_id", "product_sk")
@@ -129,14 +144,28 @@ def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
     looked = (cands.join(prod, "product_id", "left").join(trans, "transport_id", "left")
               .join(orig, "origin_id", "left").join(dest, "destination_id", "left")
               .join(rate, "rate_id", "left"))
-    row = looked.select(
+    return looked.select(
         F.col("id").alias("trade_id"), "transport_sk", "origin_sk", "destination_sk",
         "product_sk", "date_sk", "rate_sk", F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
         "quantity", "trade_type", FACT_PARTITION)
-    keyed = surrogate_key(row, "trade_id", "trade_sk", staging)
-    keys = ["transport_sk", "origin_sk", "destination_sk", "product_sk", "date_sk", "rate_sk"]
-    kept = keyed.filter(all_true([F.col(k).isNotNull() for k in keys]))
-    return kept.select(*MART_SCHEMAS["fact_trade"].fieldNames(), FACT_PARTITION)
+
+
+def in_every_dimension(trades: DataFrame) -> DataFrame:
+    """The trades that have all their dimension keys."""
+    return trades.filter(all_true([F.col(k).isNotNull() for k, _ in FACT_DIMENSION_KEYS]))
+
+
+def fact_trade(sources: dict[str, DataFrame], dims: dict[str, DataFrame],
+               staging: str | None = None,
+               clean: DataFrame | None = None) -> DataFrame:
+    """One row per clean trade found in every dimension, numbered by trade id, and its type id.
+
+    Candidates are numbered before the lookups.  The lookups are left joins on the
+    candidates before numbering, so numbering sorts each trade once; rows missing a
+    dimension are dropped afterwards.
+    """
+    keyed = surrogate_key(trade_rows(sources, dims, clean), "trade_id", "trade_sk", staging)
+    return in_every_dimension(keyed).select(*MART_SCHEMAS["fact_trade"].fieldNames(), FACT_PARTITION)
 
 
 # ---------------------------------------------------------------- build and publish
@@ -175,31 +204,37 @@ def _store(spark, df: DataFrame, path: str, schema, partition_by=None) -> DataFr
 
 
 def build_mart(spark: SparkSession, source_dir: str, base: str | None = None):
-    """Build and publish a mart from the source folder; returns the ``Mart``.
+    """Build and publish a mart from the source folder; returns the ``Mart``."""
+    from .staging import clean_trades
 
-    Side outputs stored in the version folder, under ``_reports``: the source validation
-    findings, rate rows no tier resolves, and rate rows whose rate does not fit.
+    base = base or mart_base(spark, source_dir)
+    fingerprint = source_fingerprint(spark, source_dir)
+    static = inputs_fingerprint(spark, source_dir, DIMENSION_SOURCES)
+    return store_mart(spark, load_sources(spark, source_dir), base, fingerprint,
+                      {"source_dir": source_dir, "static": static},
+                      lambda: clean_trades(spark, source_dir))
+
+
+def store_mart(spark: SparkSession, src: dict[str, DataFrame], base: str, fingerprint: str = "",
+               payload: dict | None = None, clean=None):
+    """Build and publish a mart from source tables; returns the ``Mart``.
+
+    ``clean`` may return the cleaned trades, if they are stored already.  Side outputs in
+    the version folder, under ``_reports``: the source validation findings, rate rows no
+    tier resolves, and rate rows whose rate does not fit.
     """
     from ..operators.integrity import validate_sources
 
-    base = base or mart_base(spark, source_dir)
-    fingerprint = source_fingerprint(spark, source_dir)
     version = storage.new_version(base)
     work = version + "/_work"
-    src = load_sources(spark, source_dir)
     storage.write_table(validate_sources(src), version + "/_reports/validation")
-
     tables = build_dimensions(spark, src, version)
-    from .staging import clean_trades
-
-    fact = fact_trade(src, tables, work + "/sk_trade", clean_trades(spark, source_dir))
+    fact = fact_trade(src, tables, work + "/sk_trade", clean() if clean else None)
     tables["fact_trade"] = _store(spark, fact,
                                   version + "/fact_trade", MART_SCHEMAS["fact_trade"],
                                   [FACT_PARTITION])
     counts = {name: tables[name].count() for name in MART_TABLES}
-    static = inputs_fingerprint(spark, source_dir, DIMENSION_SOURCES)
-    storage.commit_version(spark, version, fingerprint,
-                           {"source_dir": source_dir, "row_counts": counts, "static": static})
+    storage.commit_version(spark, version, fingerprint, {"row_counts": counts, **(payload or {})})
     storage.delete_own(spark, work)
     return open_mart(spark, version)
 
@@ -241,9 +276,33 @@ def open_dimensions(spark: SparkSession, version: str) -> dict[str, DataFrame]:
 
 
 def open_mart(spark: SparkSession, version: str) -> Mart:
+    """The stored tables of a version.
+
+    An updated mart keeps the fact files of the versions before it: its manifest lists all
+    parts of the fact, and the stored sets of trade keys that no longer count.
+    """
     tables = {n: storage.read_table(spark, f"{version}/{n}", MART_SCHEMAS[n])
-              .select(*MART_SCHEMAS[n].fieldNames()) for n in MART_TABLES}
-    return Mart(path=version, **tables)
+              .select(*MART_SCHEMAS[n].fieldNames()) for n in DIMENSIONS}
+    parts = fact_parts(spark, version)
+    fact = reduce(DataFrame.unionByName, [
+        storage.read_table(spark, f"{path}/fact_trade", MART_SCHEMAS["fact_trade"])
+        .select(*MART_SCHEMAS["fact_trade"].fieldNames()) for path in parts["stored"]])
+    if parts["removed"]:
+        removed = spark.read.schema("trade_sk bigint").parquet(*[f"{path}/removed_trades" for path in parts["removed"]])
+        fact = fact.join(removed, "trade_sk", "left_anti")
+    return Mart(path=version, **tables, fact_trade=fact)
+
+
+_FACT_PARTS: dict[str, dict[str, list[str]]] = {}
+
+
+def fact_parts(spark: SparkSession, version: str) -> dict[str, list[str]]:
+    """The versions that hold the mart's stored fact rows, and those that hold removed keys."""
+    if version not in _FACT_PARTS:  # a version never changes
+        base = version.rsplit("/", 1)[0]
+        named = storage.manifest(spark, version).get("fact_parts") or {"stored": [version.rsplit("/", 1)[1]], "removed": []}
+        _FACT_PARTS[version] = {kind: [f"{base}/{v}" for v in names] for kind, names in named.items()}
+    return _FACT_PARTS[version]
 
 
 _SESSION_MARTS: dict[tuple[str, str], str] = {}

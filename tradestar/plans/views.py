@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import percent_half_up
 from ..functions.text import capitalized, word_title
+from ..operators.keys import surrogate_key
 from ..sources import storage
 from . import star
 
@@ -137,3 +138,40 @@ def refresh_dashboard_views(spark: SparkSession, mart, base: str) -> DataFrame:
         counts[name] = spark.read.parquet(path).count()
     storage.commit_version(spark, version, mart.path, {"mart": mart.path, "row_counts": counts})
     return spark.createDataFrame(sorted(counts.items()), "view_name string, row_count bigint")
+
+
+def dashboard_charts(spark: SparkSession, version: str, staging: str) -> DataFrame:
+    """Every point of every chart, in drawing order, from the stored results in ``version``.
+
+    (tab, choice, series, position, x, y): ``choice`` is what a tab's filter selects, ``series``
+    the line or bar group, '' where a tab has none.  Bars and slices go by size, lines by x.
+    Points are sorted in ranges and numbered across them, so a long series needs no single task.
+    """
+    stored = {name: spark.read.parquet(f"{version}/{name}") for name in DASHBOARD_VIEWS}
+    none, both_ways = F.lit(""), F.col("trade_type").isin("IMPORT", "EXPORT")
+    day = F.make_date("year", "month", "day")
+    volumes = stored["product_import_vs_export"].select("product", F.explode(F.create_map(
+        F.lit("IMPORT"), F.col("import_volume"), F.lit("EXPORT"), F.col("export_volume"))).alias("side", "volume"))
+    blocs = stored["bloc_trade_over_time"].filter(both_ways).groupBy("trade_type", "origin_bloc", day.alias("day")).agg(F.sum("total_amount").alias("total"))
+    rates = stored["fx_rates_with_daily_trade"].filter(both_ways).select(F.concat_ws("|", "from_code", "to_code").alias("pair"), "trade_type", day.alias("day"), "rate").distinct()
+    # For each tab: its rows, choice, series, x, y and the measure whose largest values come first.
+    tabs = {
+        "exports_by_country": (stored["exports_by_country"], none, none, "country", "total_amount", "total_amount"),
+        "product_import_vs_export": (volumes, none, "side", "product", "volume", None),
+        "yearly_series": (stored["yearly_series"], none, "series", "year", "total_amount", None),
+        "bloc_trade_over_time": (blocs, "trade_type", "origin_bloc", "day", "total", None),
+        "trading_partners": (stored["trading_partners"].filter(both_ways), "country", "trade_type", "partner", "total_amount", "total_amount"),
+        "fx_rates_with_daily_trade": (rates, "pair", "trade_type", "day", "rate", None),
+        "transport_share": (stored["transport_share"], none, none, "transport", "pct", "trade_count"),
+    }
+    points = None
+    for tab, (rows, choice, series, x, y, largest) in tabs.items():
+        first = (-F.col(largest) if largest else F.lit(0)).cast("decimal(27,4)")
+        own = rows.select(F.struct(F.lit(tab).alias("tab"), (F.col(choice) if isinstance(choice, str) else choice).alias("choice"),
+                                   (F.col(series) if isinstance(series, str) else series).alias("series"), first.alias("first"),
+                                   F.col(x).cast("string").alias("x"), F.col(y).cast("decimal(27,4)").alias("y")).alias("point"))
+        points = own if points is None else points.unionByName(own)
+    numbered = surrogate_key(points, "point", "number", staging).select("point.*", "number")
+    starts = numbered.groupBy("tab", "choice", "series").agg(F.min("number").alias("start"))
+    return (numbered.join(starts, ["tab", "choice", "series"]).orderBy("number")
+            .select("tab", "choice", "series", (F.col("number") - F.col("start") + 1).cast("int").alias("position"), "x", "y"))

@@ -106,6 +106,11 @@ def latest_version(spark: SparkSession, base: str, fingerprint: str | None = Non
     return f"{base.rstrip('/')}/{best[0].version}", json.loads(best[0].payload)
 
 
+def manifest(spark: SparkSession, version: str) -> dict:
+    """The payload of a committed version's manifest."""
+    return json.loads(spark.read.schema("payload string").json(version + "/_manifest").first().payload)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table into a folder that must not exist yet."""
     w = df.write.mode("errorifexists")
