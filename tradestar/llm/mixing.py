@@ -92,8 +92,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col:
     """(doc, n_words, posterior, rate, copies) per document.
 
     ``targets`` names the domains and their shares of the words; the total stays as it is.
-    ``copies`` is the rate rounded up or down by a hash of the document's id and row, so that the copies
-    of many documents add up to their rates.  Documents without words keep the rate 1.
+    ``copies`` is the rate rounded up or down by a hash of the document's id and text, so that the copies
+    of many documents add up to their rates, however the table is split.  Repeated rows are rounded
+    alike.  Documents without words keep the rate 1.
     """
     domains = sorted(targets)
     numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "mixing-rows")
@@ -101,7 +102,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col:
     found = stored(posteriors(numbered.select("row", F.col("doc")[text_col].alias("text")), weights, len(domains)), "posteriors")
     steps = fit_steps(found, [targets[d] for d in domains])
     rated = numbered.join(found.withColumn("rate", _rate(steps)), "row", "left")
-    chance = F.pmod(F.xxhash64(F.col("doc")[id_col], "row"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod(F.xxhash64(F.col("doc")[id_col], F.col("doc")[text_col]), F.lit(1 << 30)) / float(1 << 30)
     nowhere = F.array(*[F.lit(0.0)] * len(domains))
     return rated.select("doc", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("posterior", nowhere).alias("posterior"),
                         F.coalesce("rate", F.lit(1.0)).alias("rate"), F.floor(F.coalesce("rate", F.lit(1.0)) + chance).alias("copies"))

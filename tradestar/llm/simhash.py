@@ -199,8 +199,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group that :func:`near_duplicates` finds."""
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one document of each group that :func:`near_duplicates` finds: the one with the smallest id.
+
+    Of rows that share this id, the one with the smallest hash of the text stays.
+    """
     rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "near-duplicate-rows")
-    found = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", shingle_words, distance)
-    return rows.join(found.where("row = component_id"), "row", "left_semi").select("doc.*")
+    own = rows.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
+    found = near_duplicates(own, "row", "text", shingle_words, distance)
+    ranked = found.join(own.select("row", F.struct("id", F.xxhash64("text"), "row").alias("rank")), "row")
+    return rows.join(ranked.groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.row"), "row", "left_semi").select("doc.*")

@@ -20,8 +20,6 @@ from tradestar.llm.shared import bind, fixed_sample, stored, words
 BUCKETS = 1 << 14
 #: Documents that the linear scorer is trained on, at most.  Votes are counted over all.
 TRAINING_ROWS = 4_000
-#: Features that a training row holds at most, spread evenly over its text.
-TRAINING_FEATURES = 500
 LEAST_PROBABILITY = 0.5
 _WEIGHTS = "weights of the scorer"
 _VOTES = ("symbols", "shouting", "separators", "repeated_lines", "repeated_words")
@@ -90,19 +88,17 @@ def features(text: Column) -> Column:
     return bind(words(text), of)
 
 
-def fit_scorer(rows: list[np.ndarray], labels: np.ndarray, buckets: int, steps: int = 150, rate: float = 20.0, decay: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression on mean bucket counts, the last one being the constant.
+def fit_scorer(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, labels: np.ndarray, buckets: int, steps: int = 150, rate: float = 20.0,
+               decay: float = 1e-5) -> np.ndarray:
+    """Weights of a logistic regression on the share that each bucket has of a row's features, the last one being the constant.
 
     Both classes count the same in total, however rare one is.
     """
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    bucket, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
-    value = np.sqrt(1 / np.maximum(sizes, 1))[row] / np.sqrt(np.maximum(sizes, 1))[row]
     total = labels.sum(), (1 - labels).sum()
     balance = labels / max(total[0], 1e-9) + (1 - labels) / max(total[1], 1e-9)
     weights, speed = np.zeros(buckets + 1), np.full(buckets + 1, 1e-12)
     for _ in range(steps):
-        score = np.bincount(row, weights[bucket] * value, len(rows)) + weights[-1]
+        score = np.bincount(row, weights[bucket] * value, len(labels)) + weights[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels) * balance
         gradient = np.append(np.bincount(bucket, error[row] * value, buckets), error.sum()) + decay * weights
         speed += gradient ** 2
@@ -126,15 +122,19 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucke
     labels = pattern_posteriors(patterns, np.array([r["count"] for r in counted], dtype=float))
     label_of = {tuple(p): float(x) for p, x in zip(patterns.tolist(), labels)}
     sample = fixed_sample(docs.select(docs[id_col].alias("id")), training_rows)
-    chosen = docs.select(docs[id_col].alias("id"), docs[text_col].alias(text_col)).join(F.broadcast(sample), "id")
-    some = bind(F.transform(features(F.col(text_col)), lambda h: F.pmod(h, F.lit(buckets)).cast("int")),
-                lambda all_: F.filter(all_, lambda _, i: i % F.greatest(F.ceil(F.size(all_) / TRAINING_FEATURES), F.lit(1)) == 0))
-    # A filter on the features here would be moved before the join, and make them of all documents.
-    rows = chosen.select(some.alias("features"), votes(F.col(text_col)).alias("votes")).toArrow()
-    found = [np.asarray(x.values) for x in rows.column("features")]
-    weights = fit_scorer(found, np.array([label_of[tuple(v)] for v in rows.column("votes").to_pylist()]), buckets) if found else np.zeros(buckets + 1)
+    chosen = stored(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(sample), "id")
+                    .withColumn("row", F.monotonically_increasing_id()), "training-texts")
+    # Whole texts as counts per bucket, of which there are few, however long a text is.
+    counts = chosen.select("row", F.explode(features(F.col("text"))).alias("hash")).groupBy("row", F.pmod("hash", F.lit(buckets)).alias("bucket")).count().toArrow()
+    voters = chosen.select("row", votes(F.col("text")).alias("votes")).toArrow()
+    place = {r: n for n, r in enumerate(voters.column("row").to_pylist())}
+    row = np.array([place[r] for r in counts.column("row").to_pylist()], dtype=np.int64)
+    n = np.asarray(counts.column("count"), dtype=float)
+    share = n / np.bincount(row, n, len(place))[row] if len(row) else n
+    known = np.array([label_of[tuple(v)] for v in voters.column("votes").to_pylist()])
+    weights = fit_scorer(row, np.asarray(counts.column("bucket"), dtype=np.int64), share, known, buckets) if len(row) else np.zeros(buckets + 1)
     table = docs.sparkSession.createDataFrame(list(enumerate(weights[:-1].tolist())), "bucket long, weight double")
-    held = docs.select("*", weight_array(table).alias(_WEIGHTS))
+    held = docs.select(F.struct("*").alias("doc"), docs[text_col].alias("text"), weight_array(table).alias(_WEIGHTS))
     posterior = F.create_map(*(x for p, w in label_of.items() for x in (F.lit("".join("-0+"[v + 1] for v in p)), F.lit(w))))
     signs = lambda v: F.array_join(F.transform(v, lambda x: F.when(x < 0, "-").when(x > 0, "+").otherwise("0")), "")
 
@@ -142,7 +142,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucke
         total = total_weight(hashes, F.col(_WEIGHTS), buckets) / F.size(hashes) + float(weights[-1])
         return F.when(F.size(hashes) > 0, 1 / (1 + F.exp(-total))).otherwise(0.0)
 
-    result = bind(votes(docs[text_col]), lambda v: F.struct(v.alias("votes"), F.element_at(posterior, signs(v)).alias("weak_label")))
-    scored = held.select(*(docs[c] for c in docs.columns), result.alias("q"), bind(features(docs[text_col]), verdict).alias("p"))
+    result = bind(votes(F.col("text")), lambda v: F.struct(v.alias("votes"), F.element_at(posterior, signs(v)).alias("weak_label")))
+    scored = held.select("doc", result.alias("q"), bind(features(F.col("text")), verdict).alias("p"))
     quality = F.struct("q.votes", "q.weak_label", F.col("p").alias("probability"), (F.col("p") >= least_probability).alias("kept"))
-    return scored.select(*docs.columns, quality.alias("quality"))
+    return scored.select("doc.*", quality.alias("quality"))
