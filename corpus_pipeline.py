@@ -8,6 +8,7 @@ reads it, so a lost executor never sends the run back to the start.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradestar.llm import exact_dedup, jobs, mixing, quality_rules, simhash
 from tradestar.llm.shared import read_table, stored
@@ -15,7 +16,8 @@ from tradestar.llm.shared import read_table, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality_rules.judge(docs, jobs.trusted_ids(spark, source_dir)).where("quality.kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text")  # the documents may have a column quality themselves
+    return quality_rules.judge(rows, jobs.trusted_ids(spark, source_dir)).where("quality.kept").select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
