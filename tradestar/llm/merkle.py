@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import heapq
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tradestar.llm.shared import stored
@@ -85,30 +86,41 @@ def _top(nodes: pa.Table) -> pa.Table:
     return pa.table({"tree": nodes.column("tree")[:1], "place": nodes.column("block")[:1], "size": [size], "digest": [top]})
 
 
-def _proofs(nodes: pa.Table) -> pa.Table:
+def _handed_down(nodes: pa.Table, above: pa.Table) -> pa.Table:
+    """A block's nodes with their whole proofs: their own part, followed by that of the block's top."""
     nodes = nodes.sort_by("place")
     _, received = forward(nodes.column("digest").to_pylist(), _block_levels(nodes))
-    found = backward(received)
-    levels = [found.get(n, ()) for n in range(nodes.num_rows)]
-    pairs = [pair for proof in levels for pair in proof]
-    offsets = [0]
-    for proof in levels:
-        offsets.append(offsets[-1] + len(proof))
+    found, top = backward(received), above.to_pylist()[0]
+    higher = tuple((level["before"], level["after"]) for level in top["proof"])
+    proofs = [found.get(n, ()) + higher for n in range(nodes.num_rows)]
+    pairs = [pair for proof in proofs for pair in proof]
     both = pa.StructArray.from_arrays([pa.array([b for b, _ in pairs], pa.string()), pa.array([a for _, a in pairs], pa.string())], ["before", "after"])
-    proof = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both)
-    return pa.table({"tree": nodes.column("tree"), "place": nodes.column("place"), "block": nodes.column("block"), "proof": proof})
+    offsets = pa.array([0, *accumulate(map(len, proofs))], pa.int32())
+    return pa.table({"tree": nodes.column("tree"), "place": nodes.column("place"), "row": nodes.column("row"), "proof": pa.ListArray.from_arrays(offsets, both),
+                     "subroot": pa.array([top["subroot"]] * nodes.num_rows, pa.string()), "root": pa.array([top["root"]] * nodes.num_rows, pa.string())})
 
 
-def _climbed(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For nodes (tree, place, size, digest), where size is that of the tree: their proofs (tree, place, proof) and the roots (tree, root)."""
-    blocks = nodes.select("tree", "place", "size", "digest", F.floor(F.col("place") / FAN_OUT ** LEVELS).alias("block")).groupBy("tree", "block")
-    tops = stored(blocks.applyInArrow(_top, "tree string, place long, size long, digest string"), "merkle-tops")
-    inside = blocks.applyInArrow(_proofs, f"tree string, place long, block long, proof {PROOF}")
-    if tops.where("size > 1").isEmpty():
-        return inside.drop("block"), tops.select("tree", F.col("digest").alias("root"))
-    proofs, roots = _climbed(tops)
-    above = proofs.select("tree", F.col("place").alias("block"), F.col("proof").alias("above"))
-    return inside.join(above, ["tree", "block"]).select("tree", "place", F.concat("proof", "above").alias("proof")), roots
+def _in_blocks(nodes: DataFrame) -> GroupedData:
+    return nodes.withColumn("block", F.floor(F.col("place") / FAN_OUT ** LEVELS)).groupBy("tree", "block")
+
+
+def _climb(nodes: DataFrame) -> list[DataFrame]:
+    """The nodes (tree, place, size, digest, row) of a forest, then the tops of their blocks, and so on up to the roots."""
+    stages = [nodes]
+    while True:
+        tops = _in_blocks(stages[-1].drop("row")).applyInArrow(_top, "tree string, place long, size long, digest string")
+        stages.append(stored(tops.withColumn("row", F.lit(None).cast("string")), "merkle-tops"))
+        if stages[-1].where("size > 1").isEmpty():
+            return stages
+
+
+def _descend(stages: list[DataFrame], roots: DataFrame) -> DataFrame:
+    """Brings the proofs of the roots (tree, place, proof, subroot, root) down to the first stage: the same columns and ``row``."""
+    for nodes in reversed(stages[:-1]):
+        row = nodes.schema["row"].dataType.simpleString()
+        roots = _in_blocks(nodes).cogroup(roots.select("tree", "place", "proof", "subroot", "root").groupBy("tree", "place")).applyInArrow(
+            _handed_down, f"tree string, place long, row {row}, proof {PROOF}, subroot string, root string")
+    return roots
 
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -117,6 +129,7 @@ def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     Rows are sorted in ranges over all tasks, so one large tree is spread over many of them.
     """
     keys = ["tree", *order]
+    rows = stored(rows, "merkle-rows")  # or finding the ranges would make the digests a second time
     ranked = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("number", F.monotonically_increasing_id()), "merkle-nodes")
     ranked = ranked.withColumn("part", F.shiftright("number", 33))
     whole = Window.partitionBy("tree")
@@ -137,9 +150,9 @@ def prove(rows: DataFrame, digest_col: str, tree_col: str, order_col: str) -> Da
     # The mark before each value keeps NULL apart from an empty value, and before it.
     tree = F.coalesce(F.concat(F.lit("="), rows[tree_col].cast("string")), F.lit(""))
     leaves = _numbered(rows.select(tree.alias("tree"), rows[order_col].alias("key"), rows[digest_col].alias("digest"), F.struct("*").alias("row")), ["key", "digest"])
-    proofs, subroots = _climbed(leaves)
-    every = _numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("root").alias("digest")), ["name"])
-    above, root = _climbed(every)
-    top = every.join(above, ["tree", "place"]).join(root, "tree").select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("above"), "root")
-    return (leaves.select("tree", "place", "row").join(proofs, ["tree", "place"]).join(top, "tree")
-            .select("row", "subroot", "root", F.concat("proof", "above").alias("proof")))
+    trees = _climb(leaves)
+    subroots = _numbered(trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest", F.struct("tree", "digest").alias("row")), ["key"])
+    over_all = _climb(subroots)
+    root = over_all[-1].select("tree", "place", F.array().cast(PROOF).alias("proof"), F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"))
+    own = _descend(over_all, root).select("row.tree", F.lit(0).cast("long").alias("place"), "proof", F.col("row.digest").alias("subroot"), "root")
+    return _descend(trees, own).select("row", "subroot", "root", "proof")
