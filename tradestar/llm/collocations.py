@@ -3,7 +3,8 @@
 The corpus is divided into a few shards.  A phrase that reaches the support in the whole corpus
 reaches a proportional part of it in at least one shard.  So every shard is mined completely at
 that lower support, and only phrases that are frequent in some shard are counted exactly, over
-the whole corpus and by their words.
+the whole corpus and by their words.  Candidates whose hash lacks the support in the whole
+corpus are dropped before.
 
 Tasks turn their documents into blocks of word numbers.  For mining, the phrases of a block
 travel as hashes, each once with its count, to the task that owns their range of hashes in all
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +39,31 @@ RANGE_PHRASES = 1 << 21
 #: Ranges of hashes that one task owns.
 TASK_RANGES = 8
 #: Bytes of text that are split at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 16_000_000
 
 #: Marks and line ends that no phrase crosses become full stops, tabs become blanks, A-Z lower case.
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _PREPARED = bytes.maketrans(string.ascii_uppercase.encode() + _MARKS + b"\t", string.ascii_lowercase.encode() + b"." * len(_MARKS) + b" ")
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit values by byte planes: small values leave planes of zeros, which compress well."""
+    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _steps(rising: np.ndarray) -> bytes:
+    """Rising 32-bit values as their differences."""
+    return _planes(np.diff(rising, prepend=np.uint32(0)))
+
+
+def _rising(steps: bytes) -> np.ndarray:
+    return np.cumsum(_values(steps), dtype=np.uint32)
+
+
 class _Numbers(defaultdict):
     """Numbers words from 1 in the order they turn up; 0 is the border between pieces."""
 
@@ -68,7 +88,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = [np.concatenate(parts) for _, parts in held.values()]
         return pa.RecordBatch.from_arrays([
             pa.array(list(held), pa.string()), pa.array([int(np.count_nonzero(n)) for n in numbers], pa.int64()),
-            pa.array([b" ".join(words) for words, _ in held.values()], pa.binary()), pa.array([n.tobytes() for n in numbers], pa.binary())],
+            pa.array([b" ".join(words) for words, _ in held.values()], pa.binary()), pa.array([_planes(n) for n in numbers], pa.binary())],
             ["lang", "n_words", "words", "numbers"])
 
     held, size = {}, 0
@@ -92,7 +112,7 @@ class _Block:
 
     def __init__(self, lang: str, words: bytes, numbers: bytes, ranges: int):
         self.words = words.split(b" ")
-        self.numbers = np.frombuffer(numbers, dtype=np.int32)
+        self.numbers = _values(numbers).view(np.int32)
         seed = xxhash.xxh32_intdigest(lang.encode())
         self.hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.words], dtype=np.uint64)[self.numbers]
         self.borders = np.r_[0, np.cumsum(self.numbers == 0)]
@@ -114,15 +134,6 @@ class _Block:
         return [b" ".join([self.words[n] for n in phrase]) for phrase in zip(*columns)], counts
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Rising 32-bit values as differences, by byte planes; the planes of zeros compress well."""
-    return np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _rising(planes: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
-
-
 def _sent(most_words: int, ranges: int, most_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Every distinct phrase of a block, with its count, to the owner of its range."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,30 +147,35 @@ def _sent(most_words: int, ranges: int, most_count: int) -> Callable[[Iterator[p
                 spans = [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([int(owner[a]) for a, _ in spans], pa.int64()), pa.array([block.as_py()] * len(spans), pa.int64()),
-                    pa.array([_planes(low[a:b]) for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                    pa.array([_steps(low[a:b]) for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
                     ["range", "block", "phrases", "counts"])
 
     return send
 
 
-def _mined(shards: int, local_support: int, most_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _mined(shards: int, support: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Mines whole ranges, shard by shard, and tells each block which of its phrases are frequent in some shard."""
-    kind = np.min_scalar_type(most_count)
+    kind, local_support = np.min_scalar_type(support), -(-support // shards)
+
+    def counted(held: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct phrases of some blocks, with the sums of their counts."""
+        phrases, counts = map(np.concatenate, zip((np.empty(0, np.uint32), np.empty(0, kind)), *held))
+        order = np.argsort(phrases)
+        phrases = phrases[order]
+        first = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]][:len(phrases)])
+        return phrases[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.empty(0, np.int64)
 
     def settle(owner: int, held: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        frequent = []
+        frequent, everywhere = [], counted((phrases, counts) for _, phrases, counts in held)
         for shard in range(shards):
-            mine = [(phrases, counts) for block, phrases, counts in held if block % shards == shard]
-            if mine:
-                phrases, counts = map(np.concatenate, zip(*mine))
-                order = np.argsort(phrases)
-                phrases = phrases[order]
-                first = np.flatnonzero(np.r_[True, phrases[1:] != phrases[:-1]])
-                frequent.append(phrases[first][np.add.reduceat(counts[order], first, dtype=np.int64) >= local_support])
-        union = np.unique(np.concatenate(frequent))
+            phrases, counts = counted((phrases, counts) for block, phrases, counts in held if block % shards == shard)
+            frequent.append(phrases[counts >= local_support])
+        # Phrases that share a hash only add to its count, so what lacks the support here lacks it for certain.
+        union = np.intersect1d(np.concatenate(frequent), everywhere[0][everywhere[1] >= support])
         found = [(block, phrases[np.isin(phrases, union, assume_unique=True)]) for block, phrases, _ in held]
-        found = [(block, (np.uint64(owner) << np.uint64(32) | phrases).tobytes()) for block, phrases in found if len(phrases)]
-        return pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([k for _, k in found], pa.binary())], ["block", "frequent"])
+        found = [(block, _steps(phrases)) for block, phrases in found if len(phrases)]
+        return pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([owner] * len(found), pa.int64()), pa.array([p for _, p in found], pa.binary())],
+                                          ["block", "range", "phrases"])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, held = None, []
@@ -183,7 +199,7 @@ def _occurrences(most_words: int, ranges: int) -> Callable[[Iterator[pa.RecordBa
             for lang, words, numbers, frequent in zip(*(batch.column(c) for c in ("lang", "words", "numbers", "frequent"))):
                 lang = lang.as_py()
                 own = _Block(lang, words.as_py(), numbers.as_py(), ranges)
-                wanted = np.sort(np.frombuffer(b"".join(frequent.as_py()), dtype=np.uint64))
+                wanted = np.concatenate([np.uint64(f["range"]) << np.uint64(32) | _rising(f["phrases"]) for f in sorted(frequent.as_py(), key=itemgetter("range"))])
                 for size in range(1, most_words + 1):
                     at, keys = own.phrases(size)
                     near = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
@@ -200,8 +216,8 @@ def frequent_phrases(blocks: DataFrame, most_words: int = MOST_WORDS, support: i
     sent = blocks.select("block", "lang", "words", "numbers").mapInArrow(_sent(most_words, ranges, support), "range long, block long, phrases binary, counts binary")
     tasks = max(ranges // TASK_RANGES, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     owned = sent.repartition(tasks, "range").sortWithinPartitions("range")
-    local = owned.mapInArrow(_mined(shards, -(-support // shards), support), "block long, frequent binary")
-    asked = blocks.join(local.groupBy("block").agg(F.collect_list("frequent").alias("frequent")), "block")
+    local = owned.mapInArrow(_mined(shards, support), "block long, range long, phrases binary")
+    asked = blocks.join(local.groupBy("block").agg(F.collect_list(F.struct("range", "phrases")).alias("frequent")), "block")
     counts = asked.select("lang", "words", "numbers", "frequent").mapInArrow(_occurrences(most_words, ranges), "lang string, n_words int, phrase string, n long")
     return counts.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
 
