@@ -131,6 +131,19 @@ def test_dates_and_identity_numbers_are_permuted(spark):
     assert all(re.fullmatch(pseudonyms.PATTERNS["identity"], t) for t in out[len(days):len(values)])
 
 
+def test_no_two_dates_share_a_pseudonym(spark):
+    days = [date(1900, 1, 1) + timedelta(i) for i in range(0, 73049, 37)]
+    late = [d for d in days if d.day > 12] + [date(1985, 12, 31), date(2000, 2, 29)]
+    for usual, other in (("%m/%d/%Y", "%d/%m/%Y"), ("%d.%m.%Y", "%m.%d.%Y")):
+        values = [d.strftime(usual) for d in days] + [d.strftime(other) for d in late]
+        out = [r.text for r in pseudonyms.pseudonymised(documents(spark, values), "k").orderBy("doc_id").collect()]
+        assert len(set(out)) == len(set(values))
+        assert all(datetime.strptime(t, usual) for t in out[:len(days)]) and all(datetime.strptime(t, other).day > 12 for t in out[len(days):])
+    texts = ["2024/03/05", "on 2024.03.05.", "https://example.org/2024/03/05/a"]  # a web address isn't personal
+    out = [r.text for r in pseudonyms.pseudonymised(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"\d{4}/\d\d/\d\d", out[0]) and out[0] != texts[0] and out[1] == f"on {out[0].replace('/', '.')}." and out[2] == texts[2]
+
+
 def fault(text):
     """The kind of fault that a text labelled as bad has."""
     words, blanks = text.split(), max(sum(map(text.count, " \n\t")), 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +60,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def private_values_replaced(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """Every document with format-preserving pseudonyms for the personal data in its text.
 
-    The key comes from ``spark.tradestar.pseudonym.key`` unless given; without either, a
-    fixed one is used, which links equal values but lets anybody undo the permutation.
+    The key comes from ``spark.tradestar.pseudonym.key`` unless given.  Without either, a random
+    one is drawn: equal values are then linked within this result, but not with another's.
     """
-    key = key or spark.conf.get("spark.tradestar.pseudonym.key", "unset")
+    key = key or spark.conf.get("spark.tradestar.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymised(read_table(spark, source_dir, "documents").select("doc_id", "text"), key)
 
 

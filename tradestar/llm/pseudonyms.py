@@ -2,7 +2,7 @@
 
 Card, phone and US social security numbers, IPv4 addresses and dates are checked and
 then moved by a keyed Feistel permutation within their own format: a card number becomes another
-one with a right check digit, a date another date.  Permutations never map two values to one (but see ``_date`` for dates with slashes), so equal values
+one with a right check digit, a date another date.  Permutations never map two values to one, so equal values
 stay linked across documents and different ones stay apart.  E-mail addresses and long
 hexadecimal secrets have no small range of values; a keyed digest stands in for them.
 
@@ -22,7 +22,8 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+    "date": "|".join(before + r"(?:19|20)\d\d#(?:0[1-9]|1[0-2])#(?:0[1-9]|[12]\d|3[01])".replace("#", mark) + after for before, mark, after in (
+        (r"(?<![\d-])", "-", r"(?![\d-])"), (r"(?<![\w.])", "[.]", r"(?!\w|[.]\w)"), (r"(?<![\w/])", "/", r"(?![\w/])"))),  # no parts of web addresses
     "day": "|".join(r"(?<!\d)(?<!\d[./-])(?:(?:0[1-9]|[12]\d|3[01])#(?:0[1-9]|1[0-2])|(?:0[1-9]|1[0-2])#(?:1[3-9]|2\d|3[01]))#(?:19|20)\d\d(?![./-]?\d)".replace("#", f"[{c}]") for c in "./-"),
     "identity": r"(?<!\d)(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
     "phone": "|".join((
@@ -40,6 +41,10 @@ _PHONE_START = (r"^(?:\+(?:33|34|49)[ .-]?(?:\(0\) ?)?\d|\+(?:\d{1,3}(?=\D)|1|7|
 _ANY = "|".join(PATTERNS.values())
 #: Days from 1900-01-01 to 2099-12-31, as a product of two factors.
 _DAYS = (17, 4297)
+#: Months of these years, and days from the 13th to the 31st.
+_LATE_DAYS = (2400, 19)
+#: Most steps to the next date.  So many places without one in a row have a chance below 1e-30.
+_WALK = 24
 
 
 def permuted(value: Column, left: Column | int, right: Column | int, key: str, kind: str) -> Column:
@@ -121,19 +126,38 @@ def _ip(found: Column, key: str) -> Column:
 def _date(found: Column, key: str) -> Column:
     """Another date, written in the same order and with the same separators.
 
-    With slashes the month is read first if it can be.  The pseudonym of a date that must be
-    read the other way, such as 31/12/1985, can therefore be that of another date as well.
+    With slashes the month is read first if it can be, with dots and dashes the day.  Dates that
+    can only be read the other way, such as 31/12/1985, have a day after the 12th.  They are
+    permuted among themselves, so no two dates share a pseudonym.
     """
     year_first = found.rlike(r"^\d{4}")
     month_first = found.rlike(r"^(?:(?:0\d|1[0-2])/|..[.-](?:1[3-9]|[23]\d))")
-    mark = F.substring(found, 3, 1)
-    read = F.when(year_first, F.lit("$0")).when(month_first, F.lit("$3-$1-$2")).otherwise(F.lit("$3-$2-$1"))
-    written = F.when(year_first, F.lit("$0")).when(month_first, F.concat(F.lit("$2"), mark, F.lit("$3"), mark, F.lit("$1"))).otherwise(
-        F.concat(F.lit("$3"), mark, F.lit("$2"), mark, F.lit("$1")))
-    plain = F.regexp_replace(found, F.lit(r"^(\d\d)[./-](\d\d)[./-](\d{4})$"), read).try_cast("date")
+    turned = found.rlike(r"^(?:(?:1[3-9]|[23]\d)/|..[.-](?:1[3-9]|[23]\d))")
+    mark = F.when(year_first, F.substring(found, 5, 1)).otherwise(F.substring(found, 3, 1))
+    read = F.when(month_first, F.lit("$3-$1-$2")).otherwise(F.lit("$3-$2-$1"))
+    order = F.when(year_first, F.lit("$1#$2#$3")).when(month_first, F.lit("$2#$3#$1")).otherwise(F.lit("$3#$2#$1"))
+    plain = F.regexp_replace(F.translate(found, "./", "--"), F.lit(r"^(\d\d)-(\d\d)-(\d{4})$"), read).try_cast("date")
     first = F.lit("1900-01-01").cast("date")
-    day = F.date_add(first, permuted(F.datediff(plain, first).cast("long"), *_DAYS, key, "date").cast("int"))
-    return F.coalesce(F.regexp_replace(day.cast("string"), F.lit(r"^(\d{4})-(\d\d)-(\d\d)$"), written), found)  # no such day: not a date
+
+    def late_day(place: Column) -> Column:
+        """The date at a place among the 13th to 31st of all months; short months run over."""
+        return F.date_add(F.add_months(first, F.call_function("div", place, F.lit(_LATE_DAYS[1])).cast("int")), (place % _LATE_DAYS[1] + 12).cast("int"))
+
+    months = (F.year(plain) - 1900) * 12 + F.month(plain) - 1
+    start = F.when(turned, months * _LATE_DAYS[1] + F.dayofmonth(plain) - 13).otherwise(F.datediff(plain, first)).cast("long")
+    left, right = (F.when(turned, F.lit(late)).otherwise(F.lit(every)).cast("long") for late, every in zip(_LATE_DAYS, _DAYS))
+
+    def step(place: Column, n: Column) -> Column:
+        exists = ~turned | (F.month(late_day(place)) == F.call_function("div", place, F.lit(_LATE_DAYS[1])) % 12 + 1)
+        return F.when((n > 1) & exists, place).otherwise(permuted(place, left, right, key, "date"))
+
+    def written(place: Column) -> Column:
+        day = F.when(turned, late_day(place)).otherwise(F.date_add(first, place.cast("int")))
+        return F.regexp_replace(day.cast("string"), F.lit(r"^(\d{4})-(\d\d)-(\d\d)$"), F.replace(order, F.lit("#"), mark))
+
+    # 3 of 100 places are no date: the walk along the permutation goes on until it meets one.
+    place = F.aggregate(F.sequence(F.lit(1), F.lit(_WALK)), start, step)
+    return F.coalesce(bind(place, written), found)  # no such day: not a date
 
 
 def _identity(found: Column, key: str) -> Column:
