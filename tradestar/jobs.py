@@ -17,11 +17,14 @@ from .operators import cleaning, fx, integrity
 from .operators.keys import dimension_key_lookup as _lookup
 from .operators.keys import surrogate_key as _surrogate_key
 from .plans import comparisons as _comparisons
+from .plans import deletion as _deletion
 from .plans import lateness as _lateness
 from .plans import mart as _mart
+from .plans import prices as _prices
 from .plans import staging as _staging
 from .plans import source as _source
 from .plans import star as _star
+from .plans import summaries as _summaries
 from .plans import views as _views
 from .sources import storage
 from .sources.specs import AMOUNT_LIMIT, AMOUNT_TYPE, SOURCE_SPECS, TRADE_COLUMNS
@@ -181,6 +184,32 @@ def trade_value_in_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     return _comparisons.trade_value_in_usd(mart, quotes, read_source(spark, source_dir, "country_currency"))
 
 
+trade_price_index = _on_star(_prices.trade_price_index)
+
+
+def unusual_unit_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trades whose unit price lies far from what the same product usually costs."""
+    return _prices.unusual_unit_prices(_mart.current_mart(spark, source_dir), _out(spark, source_dir, "unit_prices"))
+
+
+def year_to_date_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and year-to-date trade per exporting country, from the stored daily summaries."""
+    mart = _mart.current_mart(spark, source_dir)
+    daily = _summaries.daily_summaries(spark, mart, f"{storage.dataset_root(spark, source_dir)}/daily_summaries")
+    return _summaries.year_to_date_trade(mart, daily)
+
+
+def delete_from_mart(spark: SparkSession, source_dir: str, table: str = "blocs", ids=(7,)) -> DataFrame:
+    """The fact of the published mart after deleting some source rows and all that depends on them.
+
+    The result is published apart, since the source tables still hold the rows.
+    """
+    target = spark.createDataFrame([(int(i),) for i in ids], "id bigint")
+    left = _deletion.delete_from_mart(spark, _mart.current_mart(spark, source_dir), _src(spark, source_dir), table, target,
+                                      f"{storage.dataset_root(spark, source_dir)}/mart_after_delete")
+    return left.fact_trade
+
+
 def late_trade_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, the share of trades dated before trades with smaller ids, and how late they are."""
     return _lateness.late_trade_share(_staging.clean_trades(spark, source_dir), read_source(spark, source_dir, "exchange_rates"),

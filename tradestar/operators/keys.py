@@ -44,7 +44,7 @@ def surrogate_key(df: DataFrame, key: str, sk_name: str | None = None,
     order = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(order), F.lit(0))
                               .alias("_offset"))
-    return (stored.join(F.broadcast(offsets), "_file")
+    return (stored.join(offsets, "_file")
             .select(*[F.col(c) for c in cols],
                     (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(sk_name)))
 

@@ -301,10 +301,15 @@ def fact_parts(spark: SparkSession, version: str) -> dict[str, list[str]]:
     if version not in _FACT_PARTS:  # a version never changes
         base = version.rsplit("/", 1)[0]
         named = storage.manifest(spark, version).get("fact_parts") or {"stored": [version.rsplit("/", 1)[1]], "removed": []}
-        _FACT_PARTS[version] = {kind: [f"{base}/{v}" for v in names] for kind, names in named.items()}
+        _FACT_PARTS[version] = {kind: [v if "/" in v else f"{base}/{v}" for v in names] for kind, names in named.items()}
     return _FACT_PARTS[version]
 
 
+def part_names(spark: SparkSession, version: str, base: str) -> dict[str, list[str]]:
+    """The fact parts of a version as a manifest under ``base`` lists them: those elsewhere by their whole path."""
+    return {kind: [path.removeprefix(base.rstrip("/") + "/") for path in paths] for kind, paths in fact_parts(spark, version).items()}
+
+
 _SESSION_MARTS: dict[tuple[str, str], str] = {}
 
 

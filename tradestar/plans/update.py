@@ -92,7 +92,7 @@ def update_mart(spark: SparkSession, src: dict[str, DataFrame], base: str, finge
         storage.delete_own(spark, version)
         return old
 
-    parts = {kind: [path.rsplit("/", 1)[1] for path in paths] for kind, paths in _mart.fact_parts(spark, old.path).items()}
+    parts = _mart.part_names(spark, old.path, base)
     own = version.rsplit("/", 1)[1]
     if some_removed:
         storage.write_table(removed, version + "/removed_trades")
