@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from tradestar.llm.tokens import encoder
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
 ROUNDS = 6
+#: The shards are written in so many turns; only one turn's sequences are on the way between tasks at a time.
+TURNS = 2
 
 
 def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -142,18 +145,27 @@ def materialise(docs: DataFrame, spec: str, key: int, id_col: str = "doc_id", te
     for p, n in counts:
         before[p], total = total, total + n
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = np.asarray(batch.column("row"))
-            numbers = np.array([before[p] for p in (row >> 33).tolist()], dtype=np.int64) + (row & ((1 << 33) - 1))
-            slot = slots(numbers, total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // shard_sequences), *(batch.column(c) for c in ("tokens", "n_tokens", "doc_ids"))],
-                                             ["slot", "shard", "tokens", "n_tokens", "doc_ids"])
+    def numbered(turn: int):
+        """The sequences of every ``TURNS``-th shard, with their slots."""
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row = np.asarray(batch.column("row"))
+                numbers = np.array([before[p] for p in (row >> 33).tolist()], dtype=np.int64) + (row & ((1 << 33) - 1))
+                slot = slots(numbers, total, key)
+                shard = slot // shard_sequences
+                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(shard), *(batch.column(c) for c in ("tokens", "n_tokens", "doc_ids"))],
+                                                 ["slot", "shard", "tokens", "n_tokens", "doc_ids"]).filter(pa.array(shard % TURNS == turn))
+
+        return number
 
-    placed = rows.mapInArrow(number, "slot long, shard long, tokens binary, n_tokens long, doc_ids array<long>")
     folder = qualified(docs.sparkSession, f"{shared_folder(docs.sparkSession)}/shards-{uuid.uuid4().hex}")
-    ordered = placed.repartition("shard").sortWithinPartitions("slot")
-    return stored(ordered.mapInArrow(_written(folder, shard_sequences), "slot long, file string, byte_offset long, n_tokens long, doc_ids array<long>"), "shard-manifest")
+
+    def written(turn: int) -> DataFrame:
+        placed = rows.mapInArrow(numbered(turn), "slot long, shard long, tokens binary, n_tokens long, doc_ids array<long>")
+        ordered = placed.repartition("shard").sortWithinPartitions("slot")
+        return stored(ordered.mapInArrow(_written(folder, shard_sequences), "slot long, file string, byte_offset long, n_tokens long, doc_ids array<long>"), "shard-manifest")
+
+    return reduce(DataFrame.unionByName, [written(turn) for turn in range(TURNS)])
 
 
 def read_shard(file: str, byte_offset: int, sequence_tokens: int = SEQUENCE_TOKENS, kind: str = "<u2") -> Iterator[np.ndarray]:
