@@ -60,6 +60,15 @@ def test_passages_match_brute_force(spark, odd_texts):
     assert repeats.without_repeats(documents(spark, odd_texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [2, 5000])
+def test_copies_of_a_passage_travel_once_a_block(copies):
+    words = np.tile(np.arange(40, dtype=np.uint64), copies)
+    starts = np.arange(len(words) - 34) % 40 < 6
+    sent = repeats.distinct_windows(7, words, 35, starts, starts, buckets=1)
+    assert sent.num_rows == 1 and len(sent.column("hashes")[0].as_py()) == 6 * 8
+    assert sent.column("marks")[0].as_py() == bytes([3] * 6)  # each occurs again, and is indexed
+
+
 def test_near_duplicates_match_brute_force(spark, odd_texts):
     prints = [simhash.fingerprint(t) for t in odd_texts]
     root = list(range(1, len(prints) + 1))

@@ -5,15 +5,17 @@ least length holds a whole one.  Every rolling window of a block's length probes
 A hit is an anchor; around it, the windows of the full length are compared in the same way,
 and the union of those that recur is the maximal exact repeat.
 
-Windows travel as packed arrays of hashes and places, one row for each bucket of hashes and
-block of documents.  An owner task sees all windows of its buckets and marks those that
-recur, so a passage with many copies costs one entry per copy and never a pair of copies.
+Windows travel as packed arrays of hashes, one row for each bucket and block of documents, and
+each window once a block however often it occurs there.  An owner task sees all windows of its
+buckets and names those that recur to the blocks that hold them.  So a passage with many copies
+costs one entry per block, never one per copy or pair of copies.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,14 @@ from tradestar.llm.ngrams import word_hashes
 from tradestar.llm.shared import stored, words
 
 LEAST_WORDS = 35
-#: Words of the corpus for each bucket of window hashes; the number of buckets grows with it.
+#: Words of the corpus for each bucket of windows; the number of buckets grows with it.
 BUCKET_WORDS = 1 << 20
+#: Buckets that a task takes on average, one after the other.
+_TASK_BUCKETS = 4
 #: Bits of a row number that count documents within a block of documents.
 _BLOCK_BITS = 12
 _BATCH_WORDS = 4_000_000
+_BUCKET_SEED = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -50,14 +55,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Rising places as differences, by byte planes: most planes are zeros, which compress well."""
-    return np.diff(places, prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(hashes: np.ndarray) -> bytes:
+    """Rising hashes as differences, by byte planes: the high planes hold few values and compress well."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _places(packed: bytes) -> np.ndarray:
+def _unpacked(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(packed, dtype=np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -72,124 +77,106 @@ def _split_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[p
             start = stop
 
 
-def _dealt(size: int, buckets: int, near: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Packs the windows of documents (row, hashes) by bucket.
+def _starts(lists: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The joined lists, and for each place in them where ``size`` words may start: its place in its own list, and whether they all lie in that list."""
+    own, lengths = np.asarray(lists.flatten()).view(np.uint64), np.asarray(lists.value_lengths())
+    document = np.repeat(np.arange(len(lengths)), lengths)[:max(len(own) - size + 1, 0)]
+    at = np.arange(len(document)) - (np.cumsum(lengths) - lengths)[document]
+    return own, at, at + size <= lengths[document]
 
-    With ``near``, only windows that hold one of the document's anchors of that many words.
+
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each hash is one of the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(hashes), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+
+
+def distinct_windows(block: int, words: np.ndarray, size: int, chosen: np.ndarray, indexed: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The chosen windows of a block by bucket, each once, with marks: 1 if it occurs again in the block, 2 if it is indexed.
+
+    The bucket comes from other hashes of the same words, so that windows are taken as equal
+    only if two independent hashes agree; the second one gets longer as the corpus grows.
     """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _split_batches(batches, "hashes"):
-            lists, rows = batch.column("hashes"), batch.column("row").to_numpy()
-            lengths = np.asarray(lists.value_lengths())
-            first = np.cumsum(lengths) - lengths
-            own = np.asarray(lists.flatten()).view(np.uint64)
-            hashes = window_hashes(own, size)
-            document = np.repeat(np.arange(len(rows)), lengths)[:len(hashes)]
-            at = np.arange(len(hashes)) - first[document]
-            chosen = at + size <= lengths[document]
-            if near is not None:
-                edges = np.zeros(len(own) + 1, dtype=np.int64)
-                for start, anchors in zip(first, batch.column("places").to_pylist()):
-                    anchor = np.frombuffer(anchors or b"", dtype=np.int32)
-                    np.add.at(edges, start + np.maximum(anchor - (size - near), 0), 1)
-                    np.add.at(edges, start + anchor + 1, -1)
-                chosen &= np.cumsum(edges)[:len(hashes)] > 0
-            hashes, document, at = hashes[chosen], document[chosen], at[chosen]
-            if not len(hashes):
-                continue
-            block, row = rows[document] >> _BLOCK_BITS, rows[document] & ((1 << _BLOCK_BITS) - 1)
-            place = row << 32 | at
-            bucket = (_mixed(hashes, np.full(1, size, dtype=np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            order = order[np.argsort(block[order], kind="stable")] if block[0] != block[-1] else order
-            bucket, block, place, hashes = bucket[order], block[order], place[order], hashes[order]
-            cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1
-            spans = list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(order)]))
-            starts = [a for a, _ in spans]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(bucket[starts].astype(np.int64)), pa.array(block[starts]),
-                pa.array([_packed(place[a:b]) for a, b in spans], pa.binary()), pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary())],
-                ["bucket", "block", "places", "hashes"])
-
-    return deal
-
-
-def recurring(hashes: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+    hashes = window_hashes(words, size)[chosen]
+    bucket = window_hashes(words ^ _BUCKET_SEED, size)[chosen] % np.uint64(buckets)
+    order = np.lexsort((hashes, bucket))
+    hashes, bucket = hashes[order], bucket[order]
+    first = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (bucket[1:] != bucket[:-1])][:len(hashes)])
+    again = np.diff(np.r_[first, len(hashes)]) > 1
+    marks = again.astype(np.uint8)
+    if len(first):
+        marks |= np.logical_or.reduceat(indexed[chosen][order], first).astype(np.uint8) << 1
+    hashes, bucket = hashes[first], bucket[first]
+    cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)]).tolist()
+    spans = list(zip(cuts, [*cuts[1:], len(bucket)]))
+    return pa.RecordBatch.from_arrays([
+        pa.array(bucket[cuts].astype(np.int64)), pa.array(np.full(len(cuts), block, dtype=np.int64)),
+        pa.array([_packed(hashes[a:b]) for a, b in spans], pa.binary()), pa.array([marks[a:b].tobytes() for a, b in spans], pa.binary())],
+        ["bucket", "block", "hashes", "marks"])
+
+
+def recurring(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Whether each window occurs at least twice, at least once of them as an indexed block."""
     order = np.argsort(hashes)
     ranked = hashes[order]
     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
     counts = np.diff(np.r_[first, len(ranked)])
+    either = np.bitwise_or.reduceat(marks[order], first)
     found = np.empty(len(hashes), dtype=bool)
-    found[order] = np.repeat((counts > 1) & np.logical_or.reduceat(indexed[order], first), counts)
+    found[order] = np.repeat(((counts > 1) | (either & 1 > 0)) & (either & 2 > 0), counts)
     return found
 
 
-def _owner(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Marks the recurring windows of whole buckets; every ``step``-th place of a document is indexed."""
-    def settle(held: list[tuple]) -> pa.RecordBatch:
-        places = [_places(p) for _, p, _ in held]
-        whole = np.concatenate(places)
-        found = recurring(np.concatenate([np.frombuffer(h, dtype=np.uint64) for _, _, h in held]), (whole & 0xFFFFFFFF) % step == 0)
-        parts = np.split(found, np.cumsum([len(p) for p in places])[:-1])
-        kept = [(block, _packed(p[f])) for (block, _, _), p, f in zip(held, places, parts) if f.any()]
-        return pa.RecordBatch.from_arrays([pa.array([b for b, _ in kept], pa.int64()), pa.array([p for _, p in kept], pa.binary())], ["block", "places"])
-
-    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, held = None, []
-        for batch in batches:
-            for b, block, places, hashes in zip(*(batch.column(c).to_pylist() for c in ("bucket", "block", "places", "hashes"))):
-                if b != bucket and held:
-                    yield settle(held)
-                    held = []
-                bucket = b
-                held.append((block, places, hashes))
-        if held:
-            yield settle(held)
-
-    return own
-
-
-def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row (row, places) per document from the packed places of each block of documents."""
-    def unpack(block: int, held: list[bytes]) -> pa.RecordBatch:
-        places = np.sort(np.concatenate([_places(p) for p in held]))
-        row = places >> 32
-        cuts = np.flatnonzero(row[1:] != row[:-1]) + 1
-        parts = np.split((places & 0xFFFFFFFF).astype(np.int32), cuts)
-        rows = (block << _BLOCK_BITS) + row[np.r_[0, cuts]]
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array([p.tobytes() for p in parts], pa.binary())], ["row", "places"])
+def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The recurring windows of whole buckets, for each block that holds some."""
+    def settle(held: list[tuple[int, np.ndarray, bytes]]) -> pa.RecordBatch:
+        found = recurring(np.concatenate([h for _, h, _ in held]), np.frombuffer(b"".join(m for _, _, m in held), dtype=np.uint8))
+        parts = np.split(found, np.cumsum([len(h) for _, h, _ in held])[:-1])
+        kept = [(block, _packed(h[f])) for (block, h, _), f in zip(held, parts) if f.any()]
+        return pa.RecordBatch.from_arrays([pa.array([b for b, _ in kept], pa.int64()), pa.array([h for _, h in kept], pa.binary())], ["block", "known"])
 
     now, held = None, []
     for batch in batches:
-        for block, places in zip(batch.column("block").to_pylist(), batch.column("places").to_pylist()):
-            if block != now and held:
-                yield unpack(now, held)
+        for bucket, block, hashes, marks in zip(*(batch.column(c).to_pylist() for c in ("bucket", "block", "hashes", "marks"))):
+            if bucket != now and held:
+                yield settle(held)
                 held = []
-            now = block
-            held.append(places)
+            now = bucket
+            held.append((block, _unpacked(hashes), marks))
     if held:
-        yield unpack(now, held)
+        yield settle(held)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Documents in slices of one block, with the block's recurring windows, whose rows come first and have no row number."""
+    now, parts, known = None, [], np.empty(0, dtype=np.uint64)
+    for batch in _split_batches(batches, "hashes"):
+        block = batch.column("block").to_numpy()
+        cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]]).tolist()
+        for start, stop in zip(cuts, [*cuts[1:], len(block)]):
+            if block[start] != now:
+                now, parts, known = block[start], [], np.empty(0, dtype=np.uint64)
+            part = batch.slice(start, stop - start)
+            named = part.column("row").null_count
+            parts += [_unpacked(p) for p in part.column("known").slice(0, named).to_pylist()]
+            if named < len(part):
+                if parts:
+                    known, parts = np.sort(np.concatenate(parts)), []
+                yield int(now), part.slice(named), known
 
 
-def _recurring_windows(docs: DataFrame, size: int, step: int, buckets: int, near: int | None, name: str) -> DataFrame:
-    """(row, places): the starts of the windows of ``size`` words that recur, as 32-bit integers."""
-    packed = docs.mapInArrow(_dealt(size, buckets, near), "bucket long, block long, places binary, hashes binary")
-    owned = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_owner(step), "block long, places binary")
-    return stored(owned.repartition("block").sortWithinPartitions("block").mapInArrow(_by_document, "row long, places binary"), name)
+def _recurring_windows(dealt: DataFrame, tasks: int, name: str) -> DataFrame:
+    """(block, known): the windows of each block that recur."""
+    return stored(dealt.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(_own, "block long, known binary"), name)
 
 
-def _without(text: str | None, starts: bytes | None, size: int) -> tuple[int, int, str]:
-    """Words, removed words and the kept words, joined by blanks."""
-    found = (text or "").encode().split()
-    if not starts:
-        return len(found), 0, b" ".join(found).decode()
-    edges = np.zeros(len(found) + 1, dtype=np.int64)
-    at = np.frombuffer(starts, dtype=np.int32)
-    edges[at] += 1
-    edges[at + size] -= 1
-    covered = np.cumsum(edges)[:-1] > 0
-    return len(found), int(covered.sum()), b" ".join([w for w, c in zip(found, covered.tolist()) if not c]).decode()
+def _beside(texts: DataFrame, known: DataFrame | None, tasks: int) -> DataFrame:
+    """The documents with their word hashes, those of a block together and after its recurring windows."""
+    rows = texts.select(F.shiftright("row", _BLOCK_BITS).alias("block"), "row", "id", "text", F.lit(None).cast("binary").alias("known"))
+    if known is not None:
+        rows = rows.unionByName(known, allowMissingColumns=True).repartition(tasks, "block").sortWithinPartitions("block", "row")
+    return rows.withColumn("hashes", word_hashes(words(F.col("text"))))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, bucket_words: int = BUCKET_WORDS) -> DataFrame:
@@ -197,26 +184,53 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Every word goes that lies in a run of ``least_words`` words which also starts at another
     place, be it in the same document; all copies go.  Windows are judged on the input.  NULL
-    and blank texts have no words.  Windows are compared by 64-bit hashes within buckets that
-    a second mix of them chooses.
+    and blank texts have no words.
     """
     step = (least_words + 1) // 2  # every window of least_words words holds a whole block of so many
     texts = stored(docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"), F.monotonically_increasing_id().alias("row")), "repeat-texts")
-    hashed = texts.select("row", word_hashes(words(F.col("text"))).alias("hashes"))
-    # Words are about six characters; the estimate only sets the number of buckets.
+    # Words are about six characters; the estimate only sets the number of buckets and tasks.
     buckets = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * bucket_words)
-    anchors = _recurring_windows(hashed, step, step, buckets, None, "anchors")
-    around = texts.join(anchors, "row").select("row", word_hashes(words(F.col("text"))).alias("hashes"), "places")
-    repeats = _recurring_windows(around, least_words, 1, buckets, step, "repeats")
+    tasks = 1 + buckets // _TASK_BUCKETS
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, part, _ in _blocks(batches):
+            own, at, whole = _starts(part.column("hashes"), step)
+            yield distinct_windows(block, own, step, whole, at % step == 0, buckets)
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, part, known in _blocks(batches):
+            if len(known):
+                own, _, whole = _starts(part.column("hashes"), step)
+                before = np.r_[0, np.cumsum(whole & _among(window_hashes(own, step), known))]
+                _, at, chosen = _starts(part.column("hashes"), least_words)
+                # A window counts if one of the anchors lies in it.
+                chosen &= before[least_words - step + 1:][:len(at)] > before[:len(at)]
+                yield distinct_windows(block, own, least_words, chosen, np.ones(len(at), dtype=bool), buckets)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_without(t.as_py(), s.as_py(), least_words) for t, s in zip(batch.column("text"), batch.column("places"))]
-            n, gone, left = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.string()),
-                                              pa.array([hashlib.sha256(t.encode()).hexdigest() for t in left], pa.string())],
+        for _, part, known in _blocks(batches):
+            own, _, whole = _starts(part.column("hashes"), least_words)
+            edges = np.zeros(len(own) + 1, dtype=np.int64)
+            if len(known):
+                found = np.flatnonzero(whole & _among(window_hashes(own, least_words), known))
+                edges[found] += 1
+                edges[found + least_words] -= 1
+            stays = np.cumsum(edges)[:-1] == 0
+            n, gone, left, start = [], [], [], 0
+            for text in part.column("text").to_pylist():
+                found = (text or "").encode().split()
+                own_stays = stays[start:start + len(found)]
+                start += len(found)
+                n.append(len(found))
+                gone.append(len(found) - int(own_stays.sum()))
+                left.append(b" ".join(found if not gone[-1] else compress(found, own_stays.tolist())))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.binary()).cast(pa.string()),
+                                              pa.array([hashlib.sha256(t).hexdigest() for t in left], pa.string())],
                                              ["id", "n_words", "n_removed", "text", "text_sha256"])
 
+    dealt, numbers = "bucket long, block long, hashes binary, marks binary", ["block", "row", "known", "hashes"]
+    found = _recurring_windows(_beside(texts, None, tasks).select(numbers).mapInArrow(anchors, dealt), tasks, "anchors")
+    repeats = _recurring_windows(_beside(texts, found, tasks).select(numbers).mapInArrow(around, dealt), tasks, "repeats")
     kind = texts.schema["id"].dataType.simpleString()
-    left = texts.join(repeats, "row", "left").select("id", "text", "places").mapInArrow(remove, f"id {kind}, n_words long, n_removed long, text string, text_sha256 string")
+    left = _beside(texts, repeats, tasks).mapInArrow(remove, f"id {kind}, n_words long, n_removed long, text string, text_sha256 string")
     return left.withColumnRenamed("id", id_col)
