@@ -7,9 +7,11 @@ import io
 import os
 import shutil
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tradestar import jobs
 from tradestar.operators.integrity import check_mart_integrity
@@ -67,6 +69,17 @@ def test_built_mart_breaks_no_key_rule(spark, built):
     assert all(r.violations == 0 for r in findings)
 
 
+def test_a_trade_without_two_of_its_dimensions_counts_once(spark, built):
+    _, mart = built
+    first = mart.fact_trade.agg(F.min("trade_sk")).first()[0]
+    lost = F.when(F.col("trade_sk") == first, F.lit(-1))
+    fact = mart.fact_trade.withColumns({key: F.coalesce(lost, key) for key in ("product_sk", "origin_sk")})
+    countries = mart.dim_country.filter("country_sk <> 1")
+    without = mart.fact_trade.filter((F.col("trade_sk") == first) | (F.col("origin_sk") == 1) | (F.col("destination_sk") == 1)).count()
+    findings = check_mart_integrity(replace(mart, fact_trade=fact, dim_country=countries)).collect()
+    assert {(r.table_name, r.rule): r.violations for r in findings if r.violations} == {("fact_trade", "foreign_key"): without}
+
+
 def test_fact_keeps_source_totals_of_kept_trades(spark, built):
     _, mart = built
     fact = mart.fact_trade

@@ -87,14 +87,17 @@ def _all_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def _all_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """(child_table, column, parent_table, value, child_rows) for every orphan value.
 
-    All ten foreign keys go through one aggregation (rows per child column and value)
-    and one anti-join against the union of the parents' ids.
+    Each child table is read once, whatever number of foreign keys it has.  All ten keys go
+    through one aggregation (rows per child column and value) and one anti-join against the
+    union of the parents' ids.
     """
     children = _union([
-        tables[fk.child].filter(F.col(fk.column).isNotNull()).select(
-            F.lit(fk.child).alias("child_table"), F.lit(fk.column).alias("column"),
-            F.lit(fk.parent).alias("parent_table"), F.col(fk.column).alias("value"))
-        for fk in FOREIGN_KEYS])
+        tables[child].select(F.lit(child).alias("child_table"), F.explode(F.array(*[
+            F.struct(F.lit(fk.column).alias("column"), F.lit(fk.parent).alias("parent_table"),
+                     F.col(fk.column).alias("value"))
+            for fk in FOREIGN_KEYS if fk.child == child])).alias("key"))
+        .select("child_table", "key.*").filter(F.col("value").isNotNull())
+        for child in dict.fromkeys(fk.child for fk in FOREIGN_KEYS)])
     counts = children.groupBy("child_table", "column", "parent_table", "value").agg(
         F.count(F.lit(1)).alias("child_rows"))
     parents = _union([tables[p].select(F.lit(p).alias("parent_table"), F.col("id").alias("value"))
@@ -192,6 +195,25 @@ def cascade_delete(tables: dict[str, DataFrame], table: str, ids: DataFrame):
 
 # ---------------------------------------------------------------- stored mart
 
+def _rows_without_dimension(mart) -> DataFrame:
+    """Fact rows with at least one key that its dimension lacks.
+
+    One pass over the fact finds the dangling values of all its keys, and which of the keys
+    have any.  Only those are joined back to the fact, so a sound mart needs no join.
+    """
+    keys = mart.fact_trade.select(F.explode(F.array(*[
+        F.struct(F.lit(key).alias("key"), F.col(key).alias("value")) for key, _ in FACT_DIMENSION_KEYS])).alias("k"))
+    known = _union([mart.table(name).select(F.lit(key).alias("key"), F.col(MART_SCHEMAS[name].fieldNames()[0]).alias("value"))
+                    for key, name in FACT_DIMENSION_KEYS])
+    dangling = keys.select("k.*").filter(F.col("value").isNotNull()).distinct().join(known, ["key", "value"], "left_anti")
+    broken = [r.key for r in dangling.select("key").distinct().collect()]  # at most one row per key column
+    fact = mart.fact_trade
+    for key in broken:
+        gone = dangling.filter(F.col("key") == key).select(F.col("value").alias(key), F.lit(True).alias(f"_missing_{key}"))
+        fact = fact.join(gone, key, "left")
+    return fact.filter(any_true([F.col(f"_missing_{key}").isNotNull() for key in broken]) if broken else F.lit(False))
+
+
 def check_mart_integrity(mart) -> DataFrame:
     """(table_name, rule, violations) for pk_unique, not_null and the fact's foreign keys."""
     found = []
@@ -207,20 +229,7 @@ def check_mart_integrity(mart) -> DataFrame:
                        .alias("violations"))
         found.append(nulls.select(F.lit(name).alias("table_name"),
                                   F.lit("not_null").alias("rule"), "violations"))
-    fact = mart.fact_trade
-    flags = []
-    for key, dim_name in FACT_DIMENSION_KEYS:
-        dim_pk = MART_SCHEMAS[dim_name].fieldNames()[0]
-        # Dangling key values: one row per distinct fact key, anti-joined to the dimension.
-        dangling = (mart.fact_trade.filter(F.col(key).isNotNull()).select(key).distinct()
-                    .join(mart.table(dim_name).select(F.col(dim_pk).alias(key)), key,
-                          "left_anti")
-                    .select(F.col(key).alias("_k")))
-        flag = f"_missing_{key}"
-        fact = (fact.join(dangling, fact[key] == dangling["_k"], "left")
-                .withColumn(flag, F.col("_k").isNotNull()).drop("_k"))
-        flags.append(flag)
-    orphans = fact.agg(F.count_if(any_true([F.col(f) for f in flags])).alias("violations"))
+    orphans = _rows_without_dimension(mart).agg(F.count(F.lit(1)).alias("violations"))
     found.append(orphans.select(F.lit("fact_trade").alias("table_name"),
                                 F.lit("foreign_key").alias("rule"), "violations"))
     return (_union(found)
