@@ -205,3 +205,21 @@ def test_training_order(spark, odd_texts):
     ids = bpe.codec(spec).encode([t or "" for t in odd_texts])
     assert tokens == Counter(np.frombuffer(b"".join(ids), dtype="<u4").tolist()) + Counter({50256: len(odd_texts)})
     assert len(list(training_order.read_shard(rows[0].file, 0, 64))) == min(100, len(rows))
+
+
+def test_quality_measures_match_brute_force(spark, odd_texts):
+    made_up = ["# a | b\n# a | b\n \n \nlast <line>", " ".join("abcdefghij" * 3), "é \u00a0x \x0b y\x0cz", "\n".join(["one two three four five six seven eight nine"] * 4)]
+    texts = odd_texts + made_up
+    docs = documents(spark, texts).drop("quality")
+    got = {r.doc_id: r.quality for r in quality_rules.judge(docs, docs.select("doc_id")).collect()}
+    for doc_id, text in enumerate(texts, 1):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        repeated = {j for i, window in enumerate(windows) if often[window] > 1 for j in range(i, i + 8)}
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated),
+                    len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+        own = got[doc_id]
+        assert (own.n_words, own.word_chars, own.n_symbols, own.n_dup_lines, own.n_repeat_words, own.base_failed) == expected, doc_id
+        assert not (own.kept and own.base_failed)
