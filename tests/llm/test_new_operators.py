@@ -9,6 +9,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -126,3 +127,16 @@ def test_collocations_match_brute_force(spark, rows, shards):
     got = collocations.collocations(table(spark, rows).repartition(5), support=5, shards=shards, top=50, range_phrases=3000)
     assert {tuple(r) for r in got.collect()} == expected
     assert collocations.collocations(table(spark, rows).limit(0)).count() == 0
+
+
+def test_frequent_phrases_of_a_block_come_in_slices(monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE_PHRASES", 100)
+    text = " ".join(f"w{n}" for n in range(1000))
+    (block,) = collocations._blocks(iter([pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})]))
+    lang, _, words, numbers = (block.column(c)[0].as_py() for c in range(4))
+    steps = collocations._steps(np.sort(collocations._Block(lang, words, numbers, 1).phrases(2)[1]).astype(np.uint32))
+    asked = pa.RecordBatch.from_pydict({"lang": [lang], "words": [words], "numbers": [numbers], "frequent": [[{"range": 0, "phrases": steps}]]})
+    found = list(collocations._occurrences(2, 1)(iter([asked])))
+    assert max(batch.num_rows for batch in found) == 100
+    assert sum(batch.num_rows for batch in found) == 999
+    assert len(words) + len(numbers) < len(text)

@@ -40,19 +40,30 @@ RANGE_PHRASES = 1 << 21
 TASK_RANGES = 8
 #: Bytes of text that are split at once.
 SLICE_BYTES = 16_000_000
+#: Phrases of a block that are written out as words at once.
+SLICE_PHRASES = 200_000
 
 #: Marks and line ends that no phrase crosses become full stops, tabs become blanks, A-Z lower case.
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _PREPARED = bytes.maketrans(string.ascii_uppercase.encode() + _MARKS + b"\t", string.ascii_lowercase.encode() + b"." * len(_MARKS) + b" ")
 
 
+def _packed(data: bytes) -> bytes:
+    """Compressed bytes, after their length.  Spark holds several blocks in memory at once, so they stay packed outside the functions below."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """32-bit values by byte planes: small values leave planes of zeros, which compress well."""
-    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return _packed(values.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    return np.ascontiguousarray(np.frombuffer(_unpacked(planes), dtype=np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
 
 
 def _steps(rising: np.ndarray) -> bytes:
@@ -88,7 +99,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = [np.concatenate(parts) for _, parts in held.values()]
         return pa.RecordBatch.from_arrays([
             pa.array(list(held), pa.string()), pa.array([int(np.count_nonzero(n)) for n in numbers], pa.int64()),
-            pa.array([b" ".join(words) for words, _ in held.values()], pa.binary()), pa.array([_planes(n) for n in numbers], pa.binary())],
+            pa.array([_packed(b" ".join(words)) for words, _ in held.values()], pa.binary()), pa.array([_planes(n) for n in numbers], pa.binary())],
             ["lang", "n_words", "words", "numbers"])
 
     held, size = {}, 0
@@ -111,7 +122,7 @@ class _Block:
     """The phrases of a block and the keys they are mined by: a range of hashes and 32 bits within it."""
 
     def __init__(self, lang: str, words: bytes, numbers: bytes, ranges: int):
-        self.words = words.split(b" ")
+        self.words = _unpacked(words).split(b" ")
         self.numbers = _values(numbers).view(np.int32)
         seed = xxhash.xxh32_intdigest(lang.encode())
         self.hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.words], dtype=np.uint64)[self.numbers]
@@ -124,14 +135,19 @@ class _Block:
         hashes = window_hashes(self.hashes, size)[at]
         return at, (hashes >> np.uint64(32)) % self.ranges << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
-    def counted(self, at: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
-        """The distinct phrases at these places, by their words, and how often each is among them."""
+    def counted(self, at: np.ndarray, size: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """The distinct phrases at these places, by their words, and how often each is among them.
+
+        In a large corpus nearly all phrases of a block are candidates, so they come in slices.
+        """
         same = self.numbers[at].astype(np.int64)
         for more in range(1, size):
             same = np.unique(same * len(self.words) + self.numbers[at + more], return_inverse=True)[1]
         _, first, counts = np.unique(same, return_index=True, return_counts=True)
-        columns = [self.numbers[at[first] + n].tolist() for n in range(size)]
-        return [b" ".join([self.words[n] for n in phrase]) for phrase in zip(*columns)], counts
+        for start in range(0, len(first), SLICE_PHRASES):
+            some = at[first[start:start + SLICE_PHRASES]]
+            columns = [self.numbers[some + n].tolist() for n in range(size)]
+            yield [b" ".join([self.words[n] for n in phrase]) for phrase in zip(*columns)], counts[start:start + SLICE_PHRASES]
 
 
 def _sent(most_words: int, ranges: int, most_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -147,7 +163,7 @@ def _sent(most_words: int, ranges: int, most_count: int) -> Callable[[Iterator[p
                 spans = [(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([int(owner[a]) for a, _ in spans], pa.int64()), pa.array([block.as_py()] * len(spans), pa.int64()),
-                    pa.array([_steps(low[a:b]) for a, b in spans], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                    pa.array([_steps(low[a:b]) for a, b in spans], pa.binary()), pa.array([_packed(counts[a:b].tobytes()) for a, b in spans], pa.binary())],
                     ["range", "block", "phrases", "counts"])
 
     return send
@@ -185,7 +201,7 @@ def _mined(shards: int, support: int) -> Callable[[Iterator[pa.RecordBatch]], It
                     yield settle(now, held)
                     held = []
                 now = owner
-                held.append((block, _rising(phrases), np.frombuffer(counts, dtype=kind)))
+                held.append((block, _rising(phrases), np.frombuffer(_unpacked(counts), dtype=kind)))
         if held:
             yield settle(now, held)
 
@@ -203,9 +219,9 @@ def _occurrences(most_words: int, ranges: int) -> Callable[[Iterator[pa.RecordBa
                 for size in range(1, most_words + 1):
                     at, keys = own.phrases(size)
                     near = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
-                    phrases, counts = own.counted(at[wanted[near] == keys], size)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array([size] * len(phrases), pa.int32()),
-                                                      pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "n_words", "phrase", "n"])
+                    for phrases, counts in own.counted(at[wanted[near] == keys], size):
+                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array([size] * len(phrases), pa.int32()),
+                                                          pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "n_words", "phrase", "n"])
 
     return count
 
