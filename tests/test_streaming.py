@@ -89,13 +89,13 @@ def test_running_total_restart_counts_nothing_twice(spark, stream_case, tmp_path
         shutil.copy(os.path.join(incoming, f), partial / f)
     root = str(tmp_path / "run")
     running_total(spark, static, "exports_by_country", stream_folder=str(partial),
-                  file_glob="trades-*.parquet", root=root)
+                  file_glob="trades-*.parquet", files_per_batch=1, root=root)
     for f in files[2:]:
         shutil.copy(os.path.join(incoming, f), partial / f)
     got = running_total(spark, static, "exports_by_country", stream_folder=str(partial),
-                        file_glob="trades-*.parquet", root=root)
+                        file_glob="trades-*.parquet", files_per_batch=1, root=root)
     again = running_total(spark, static, "exports_by_country", stream_folder=str(partial),
-                          file_glob="trades-*.parquet", root=root)
+                          file_glob="trades-*.parquet", files_per_batch=1, root=root)
     expected = jobs.exports_by_country(spark, whole)
     assert _rows(got) == _rows(expected)
     assert _rows(again) == _rows(expected)
@@ -104,11 +104,20 @@ def test_running_total_restart_counts_nothing_twice(spark, stream_case, tmp_path
 def test_quarantine_stream_equals_batch(spark, stream_case, tmp_path):
     static, incoming, whole = stream_case
     got = stream_trade_quarantine(spark, static, stream_folder=incoming,
-                                  file_glob="trades-*.parquet", root=str(tmp_path / "q"))
+                                  file_glob="trades-*.parquet", files_per_batch=1, root=str(tmp_path / "q"))
     expected = jobs.quarantine_bad_trades(spark, whole)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
+@pytest.mark.parametrize("name", ["exports_by_country"])
+def test_small_trade_files_are_counted_together(spark, stream_case, tmp_path, name):
+    static, incoming, whole = stream_case
+    got = running_total(spark, static, name, stream_folder=incoming, file_glob="trades-*.parquet", root=str(tmp_path / "run"))
+    expected = getattr(jobs, name)(spark, whole)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
+    assert len(list(tmp_path.glob("run/run-0/snapshots/b*"))) == 1
+
+
 def test_quote_stream_equals_batch(spark, tmp_path):
     src = data_dir("sf0.001")
     table = pq.read_table(os.path.join(src, "fx_responses.parquet"))
