@@ -118,6 +118,15 @@ def test_small_trade_files_are_counted_together(spark, stream_case, tmp_path, na
     assert len(list(tmp_path.glob("run/run-0/snapshots/b*"))) == 1
 
 
+def test_small_trade_files_are_validated_together(spark, stream_case, tmp_path):
+    static, incoming, whole = stream_case
+    got = stream_trade_quarantine(spark, static, stream_folder=incoming, file_glob="trades-*.parquet", root=str(tmp_path / "q"))
+    expected = jobs.quarantine_bad_trades(spark, whole)
+    assert got.columns == expected.columns
+    assert _rows(got) == _rows(expected)
+    assert len(list(tmp_path.glob("q/run-0/events/b*"))) == 1
+
+
 def test_quote_stream_equals_batch(spark, tmp_path):
     src = data_dir("sf0.001")
     table = pq.read_table(os.path.join(src, "fx_responses.parquet"))
