@@ -109,7 +109,7 @@ def test_quarantine_stream_equals_batch(spark, stream_case, tmp_path):
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
-@pytest.mark.parametrize("name", ["exports_by_country", "transport_share"])
+@pytest.mark.parametrize("name", ["exports_by_country", "transport_share", "yearly_totals_by_type"])
 def test_small_trade_files_are_counted_together(spark, stream_case, tmp_path, name):
     static, incoming, whole = stream_case
     got = running_total(spark, static, name, stream_folder=incoming, file_glob="trades-*.parquet", root=str(tmp_path / "run"))
