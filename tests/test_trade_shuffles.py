@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tradestar import jobs
 from tradestar.operators import cleaning
 from tradestar.sources.tables import read_source
 
@@ -24,3 +25,9 @@ def test_cleaning_moves_the_trades_once(spark):
         plan = _plan(clean(trades))
         assert plan.count("Exchange hashpartitioning(id") == plan.count("Exchange") == 1
         assert plan.count("FileScan") == 1
+
+
+def test_stored_trades_are_returned_without_cleaning_them_again(spark):
+    plan = _plan(jobs.dedupe_trades(spark, data_dir("sf0.001")))
+    assert "Exchange" not in plan
+    assert "conflict" in plan
