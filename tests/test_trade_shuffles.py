@@ -7,7 +7,7 @@ import io
 
 from tradestar import jobs
 from tradestar.operators import cleaning
-from tradestar.sources.tables import read_source
+from tradestar.sources.tables import load_sources, read_source
 
 from .conftest import data_dir
 
@@ -31,3 +31,9 @@ def test_stored_trades_are_returned_without_cleaning_them_again(spark):
     plan = _plan(jobs.dedupe_trades(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan
     assert "conflict" in plan
+
+
+def test_judging_trades_moves_them_once_if_the_parents_are_small(spark):
+    source = load_sources(spark, data_dir("sf0.001"))
+    assert _plan(cleaning.quarantine_bad_trades(source["trades"], source)).count("Exchange hashpartitioning(id#") <= 1 + len(cleaning.TRADE_REFERENCES)
+    assert _plan(cleaning.quarantine_bad_trades(source["trades"], source)).count("trades.parquet") == 1
