@@ -7,6 +7,8 @@ import io
 
 from tradestar import jobs
 from tradestar.operators import cleaning
+from tradestar.plans import mart
+from tradestar.sources.specs import MART_SCHEMAS
 from tradestar.sources.tables import load_sources, read_source
 
 from .conftest import data_dir
@@ -37,3 +39,15 @@ def test_judging_trades_moves_them_once_if_the_parents_are_small(spark):
     source = load_sources(spark, data_dir("sf0.001"))
     assert _plan(cleaning.quarantine_bad_trades(source["trades"], source)).count("Exchange hashpartitioning(id#") <= 1 + len(cleaning.TRADE_REFERENCES)
     assert _plan(cleaning.quarantine_bad_trades(source["trades"], source)).count("trades.parquet") == 1
+
+
+def test_trades_meet_the_rates_once(spark):
+    source = load_sources(spark, data_dir("sf0.001"))
+    tables = {name: spark.createDataFrame([], schema) for name, schema in MART_SCHEMAS.items()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(mart.trade_rows(source, tables, source["trades"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(rate_id#") <= 3
