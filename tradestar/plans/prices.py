@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.medians import group_medians, with_group
+from ..operators.medians import by_group_size, group_medians, with_group
 from .star import TOTAL
 
 #: Groups with fewer trades are not judged, nor those whose prices hardly differ.
 LEAST_TRADES, LEAST_SPREAD = 20, 1e-9
+#: Trades of one product and type that a single task compares.
+TASK_TRADES = 500_000
 
 
 def trade_price_index(mart) -> DataFrame:
@@ -41,20 +43,41 @@ def trade_price_index(mart) -> DataFrame:
         (F.product(F.coalesce("price_change", F.lit(1.0))).over(years) * 100).alias("price_index"))
 
 
-def unusual_unit_prices(mart, staging: str, limit: float = 5.0) -> DataFrame:
+def _distances(priced: DataFrame, group: list[str]) -> DataFrame:
+    """Prices with ``m``, the median of their group, ``away``, the distance from it, and ``d``, the median distance.
+
+    The trades of a group meet in one task, once.
+    """
+    together = Window.partitionBy(*group)
+    usual = priced.withColumns({"n": F.count(F.lit(1)).over(together), "m": F.median("x").over(together)}).filter(F.col("n") >= LEAST_TRADES).drop("n")
+    away = usual.withColumn("away", F.abs(F.col("x") - F.col("m")))
+    return away.withColumn("d", F.median("away").over(together)).filter(F.col("d") >= LEAST_SPREAD)
+
+
+def _distances_in_large_groups(priced: DataFrame, group: list[str], staging: str) -> DataFrame:
+    """The same columns as ``_distances`` for groups that are too large for one task."""
+    usual = group_medians(priced, group, "x", "trade_sk", staging + "/prices").filter(F.col("n") >= LEAST_TRADES).select(*group, F.col("median").alias("m"))
+    away = with_group(priced, usual, group).withColumn("away", F.abs(F.col("x") - F.col("m")))
+    spread = group_medians(away, group, "away", "trade_sk", staging + "/deviations").filter(F.col("median") >= LEAST_SPREAD).select(*group, F.col("median").alias("d"))
+    return with_group(away, spread, group)
+
+
+def unusual_unit_prices(mart, staging: str, limit: float = 5.0, task_trades: int = TASK_TRADES) -> DataFrame:
     """Trades whose unit price lies over ``limit`` median deviations from the median of their product and type.
 
     Prices are compared by their logarithms, so half and double the price are equally far.
-    ``staging`` is a new folder for the sorted prices.
+    ``staging`` is a new folder for the list of products with more than ``task_trades`` trades
+    of a type, and for their sorted prices.
     """
     group = ["product_sk", "trade_type"]
     unit = F.col("amount").cast("double") / F.col("quantity")
     priced = mart.fact_trade.filter("amount > 0 AND quantity > 0").select("trade_sk", "trade_id", *group, "amount", "quantity", F.log(unit).alias("x"))
 
-    usual = group_medians(priced, group, "x", "trade_sk", staging + "/prices").filter(F.col("n") >= LEAST_TRADES).select(*group, F.col("median").alias("m"))
-    away = with_group(priced, usual, group).withColumn("away", F.abs(F.col("x") - F.col("m")))
-    spread = group_medians(away, group, "away", "trade_sk", staging + "/deviations").filter(F.col("median") >= LEAST_SPREAD).select(*group, F.col("median").alias("d"))
-    judged = with_group(away, spread, group).filter(F.col("away") / F.col("d") > limit)
+    small, large = by_group_size(priced, group, task_trades, staging + "/large_groups")
+    compared = _distances(small.drop("trade_sk"), group)
+    if large is not None:
+        compared = compared.unionByName(_distances_in_large_groups(large, group, staging).drop("trade_sk"))
+    judged = compared.filter(F.col("away") / F.col("d") > limit)
     return judged.join(mart.dim_product.select("product_sk", "product_id"), "product_sk").select(
         "trade_id", "product_id", "trade_type", "amount", "quantity", unit.alias("unit_price"), F.exp("m").alias("usual_price"),
         ((F.col("x") - F.col("m")) / F.col("d")).alias("score"))
