@@ -52,3 +52,14 @@ def test_quarantine_stores_both_sets(spark):
     rejected = spark.read.parquet(newest + "/status=rejected").count()
     assert accepted + rejected == rows.count()
     assert rejected == rows.filter("status = 'rejected'").count()
+
+
+def test_partitioned_tables_are_stored_whole_and_in_order(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    for folders in (3, 3 * storage.OPEN_FOLDERS):
+        path = str(tmp_path / f"by{folders}")
+        storage.write_table(spark.range(0, 3000, 1, 1).selectExpr("id", f"id % {folders} AS part"), path, ["part"])
+        rows = [(r.id, r.part) for r in spark.read.parquet(path).collect()]
+        assert sorted(rows) == [(i, i % folders) for i in range(3000)]
+        assert spark.conf.get(setting) == before
