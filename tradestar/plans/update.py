@@ -46,8 +46,9 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     values = [c for c in new.columns if c not in ("trade_id", _mart.FACT_PARTITION)]
     was = old.select("trade_id", "trade_sk", F.struct(*values).alias("was"))
-    now = new.select("trade_id", F.struct(*values).alias("now"), F.struct(*new.columns).alias("added"))
-    differs = was.join(now, "trade_id", "full").filter(~F.col("was").eqNullSafe(F.col("now")))
+    now = new.select("trade_id", F.struct(*new.columns).alias("added"))
+    same = F.col("was").isNotNull() & F.col("added").isNotNull() & F.struct(*[F.col("added")[c].alias(c) for c in values]).eqNullSafe(F.col("was"))
+    differs = was.join(now, "trade_id", "full").filter(~same)
     return differs.select("trade_id", F.col("trade_sk").alias("removed"), "added")
 
 
