@@ -7,6 +7,7 @@ import io
 
 from tradestar import jobs
 from tradestar.operators import cleaning
+from tradestar.operators.keys import lookup
 from tradestar.plans import mart
 from tradestar.sources.specs import MART_SCHEMAS
 from tradestar.sources.tables import load_sources, read_source
@@ -41,6 +42,29 @@ def test_judging_trades_moves_them_once_if_the_parents_are_small(spark):
     assert _plan(cleaning.quarantine_bad_trades(source["trades"], source)).count("trades.parquet") == 1
 
 
+@contextlib.contextmanager
+def _no_table_is_small(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_judging_trades_moves_them_once_if_the_parents_are_larger(spark):
+    source = load_sources(spark, data_dir("sf0.001"))
+    with _no_table_is_small(spark):
+        plan = _plan(cleaning.quarantine_bad_trades(source["trades"], source))
+    assert "SortMergeJoin" not in plan and "_id#" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_a_very_large_lookup_is_left_to_spark(spark):
+    table = spark.range(10)
+    assert "ResolvedHint" in lookup(table, table, 10)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in lookup(table, table, 9)._jdf.queryExecution().analyzed().toString()
+
+
 def test_trades_meet_the_rates_once(spark):
     source = load_sources(spark, data_dir("sf0.001"))
     tables = {name: spark.createDataFrame([], schema) for name, schema in MART_SCHEMAS.items()}
