@@ -59,6 +59,15 @@ def test_judging_trades_moves_them_once_if_the_parents_are_larger(spark):
     assert "SortMergeJoin" not in plan and "_id#" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_trades_stay_where_they_are_for_products_and_rates(spark):
+    source = load_sources(spark, data_dir("sf0.001"))
+    tables = {name: spark.createDataFrame([], schema) for name, schema in MART_SCHEMAS.items()}
+    with _no_table_is_small(spark):
+        plan = _plan(mart.trade_rows(source, tables, source["trades"]))
+    assert "Exchange hashpartitioning(product_id#" not in plan
+    assert plan.count("Exchange hashpartitioning(rate_id#") <= 2  # the rates themselves
+
+
 def test_a_very_large_lookup_is_left_to_spark(spark):
     table = spark.range(10)
     assert "ResolvedHint" in lookup(table, table, 10)._jdf.queryExecution().analyzed().toString()
