@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tradestar import jobs
+from tradestar.sources import storage
 from tradestar.sources.specs import SOURCE_SPECS
+from tradestar.streaming import trades
 from tradestar.streaming.quotes import stream_fx_quotes
 from tradestar.streaming.trades import running_total, stream_trade_quarantine
 
@@ -125,6 +127,14 @@ def test_small_trade_files_are_validated_together(spark, stream_case, tmp_path):
     assert got.columns == expected.columns
     assert _rows(got) == _rows(expected)
     assert len(list(tmp_path.glob("q/run-0/events/b*"))) == 1
+    assert not list(tmp_path.glob("q/run-0/trades*"))  # the trades are stored once, with their status
+
+
+def test_totals_without_a_mart_store_only_rates(spark, stream_case):
+    static = stream_case[0]
+    assert set(trades._static_dims(spark, static)["dim_exchange_rate"].columns) == {"rate_id", "rate_date"}
+    version, _ = storage.latest_version(spark, storage.dataset_root(spark, static) + "/streams/rates")
+    assert set(os.listdir(version)) == {"_manifest", "fx_quotes", "rates"}
 
 
 def test_quote_stream_equals_batch(spark, tmp_path):
