@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from tradestar import jobs
 from tradestar.operators import cleaning
 from tradestar.operators.keys import lookup
@@ -68,6 +70,14 @@ def test_trades_stay_where_they_are_for_products_and_rates(spark):
     assert plan.count("Exchange hashpartitioning(rate_id#") <= 2  # the rates themselves
 
 
+def test_cleaning_and_numbering_the_trades_moves_them_once(spark, monkeypatch):
+    source = load_sources(spark, data_dir("sf0.001"))
+    tables = {name: spark.range(1).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in schema]) for name, schema in MART_SCHEMAS.items()}
+    monkeypatch.setattr(mart, "surrogate_key", lambda rows, key, name, staging: rows.orderBy(key).withColumn(name, F.lit(1)))
+    moves = [line for line in _plan(mart.fact_trade(source, tables)).splitlines() if "Exchange" in line and ("(id#" in line or "(trade_id#" in line)]
+    assert len(moves) == 1 and "rangepartitioning" in moves[0]
+
+
 def test_a_very_large_lookup_is_left_to_spark(spark):
     table = spark.range(10)
     assert "ResolvedHint" in lookup(table, table, 10)._jdf.queryExecution().analyzed().toString()
