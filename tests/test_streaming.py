@@ -14,7 +14,7 @@ import pytest
 from tradestar import jobs
 from tradestar.sources import storage
 from tradestar.sources.specs import SOURCE_SPECS
-from tradestar.streaming import trades
+from tradestar.streaming import batches, trades
 from tradestar.streaming.quotes import stream_fx_quotes
 from tradestar.streaming.trades import running_total, stream_trade_quarantine
 
@@ -130,6 +130,13 @@ def test_small_trade_files_are_validated_together(spark, stream_case, tmp_path):
     assert not list(tmp_path.glob("q/run-0/trades*"))  # the trades are stored once, with their status
 
 
+def test_a_total_without_earlier_batches_starts_without_python(spark, tmp_path):
+    schema = trades._snapshot_schema(["year", "trade_type"])
+    empty = batches.latest_snapshot(spark, str(tmp_path), schema)
+    assert empty.count() == 0 and [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in schema]
+    assert "RDD" not in empty._jdf.queryExecution().toString()
+
+
 def test_totals_without_a_mart_store_only_rates(spark, stream_case):
     static = stream_case[0]
     assert set(trades._static_dims(spark, static)["dim_exchange_rate"].columns) == {"rate_id", "rate_date"}
