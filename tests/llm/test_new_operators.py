@@ -129,6 +129,13 @@ def test_collocations_match_brute_force(spark, rows, shards):
     assert collocations.collocations(table(spark, rows).limit(0)).count() == 0
 
 
+def test_phrases_sent_for_mining_are_not_kept_while_candidates_are_counted(spark, rows):
+    texts = table(spark, rows).selectExpr("coalesce(lang, 'und') lang", "text")
+    blocks = texts.mapInArrow(collocations._blocks, "lang string, n_words long, words binary, numbers binary").withColumn("block", F.monotonically_increasing_id())
+    plan = collocations.frequent_phrases(blocks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # the blocks and their exact counts
+
+
 def test_frequent_phrases_of_a_block_come_in_slices(monkeypatch):
     monkeypatch.setattr(collocations, "SLICE_PHRASES", 100)
     text = " ".join(f"w{n}" for n in range(1000))

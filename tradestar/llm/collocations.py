@@ -232,7 +232,8 @@ def frequent_phrases(blocks: DataFrame, most_words: int = MOST_WORDS, support: i
     sent = blocks.select("block", "lang", "words", "numbers").mapInArrow(_sent(most_words, ranges, support), "range long, block long, phrases binary, counts binary")
     tasks = max(ranges // TASK_RANGES, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     owned = sent.repartition(tasks, "range").sortWithinPartitions("range")
-    local = owned.mapInArrow(_mined(shards, support), "block long, range long, phrases binary")
+    # Once stored, Spark deletes the phrases that were sent here, before the candidates need room.
+    local = stored(owned.mapInArrow(_mined(shards, support), "block long, range long, phrases binary"), "frequent-phrases")
     asked = blocks.join(local.groupBy("block").agg(F.collect_list(F.struct("range", "phrases")).alias("frequent")), "block")
     counts = asked.select("lang", "words", "numbers", "frequent").mapInArrow(_occurrences(most_words, ranges), "lang string, n_words int, phrase string, n long")
     return counts.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
